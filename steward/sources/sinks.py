@@ -149,7 +149,7 @@ def upsert_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     require_columns(current, keys, "key column")
     require_columns(batch, keys, "key column")
     batch_keys = batch.select(*[col(k) for k in keys])
-    kept = current.join(batch_keys, on=list(keys), how="left_anti")
+    kept = current.join(batch_keys, on=list(keys), how="left_anti").select(*[col(c) for c in current.columns])
     return kept.unionByName(conform_to(batch, current.schema))
 
 
@@ -234,11 +234,15 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, grain: str = "day
 
     Rows with a NULL time go to the default (NULL) partition. Readers filtering on the
     partition column read only the matching folders.
+
+    Rows are range-partitioned on (folder, time) before writing: each task holds a
+    contiguous stretch of time, so it writes few folders, and a busy day is split
+    over several tasks instead of landing in one.
     """
     require_columns(df, [time_col])
     name = partition_col or grain
     (df.withColumn(name, partition_value(time_col, grain))
-       .repartition(F.col(name))
+       .repartitionByRange(F.col(name), col(time_col))
        .write.mode("overwrite").partitionBy(name).format(fmt).save(path))
 
 
