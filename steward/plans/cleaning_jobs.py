@@ -343,3 +343,24 @@ SELECT coach_id,
             ELSE left(phone, 3) || '*****' || right(phone, 3) END AS phone
 FROM coaches
 """
+
+
+def sql_mask_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A SQL query over coaches calling the registered name- and phone-masking functions."""
+    from steward.functions.sql import register_sql_functions
+    from steward.operators.relational import run_sql
+
+    register_sql_functions(spark)
+    coaches = read_table(spark, data_dir, "coaches", ["coach_id", "name", "phone"])
+    return run_sql(spark, "SELECT coach_id, gov_mask_name(name) AS name, gov_mask_phone(phone) AS phone FROM coaches",
+                   {"coaches": coaches})
+
+
+SQL_MASK_FUNCTIONS_SQL = r"""
+SELECT coach_id,
+       CASE WHEN name IS NULL OR regexp_full_match(name, '[\s\x{3000}]*') THEN name
+            ELSE rpad(left(name, CASE WHEN length(name) >= 4 THEN 2 ELSE 1 END), CAST(length(name) AS INTEGER), '*') END AS name,
+       CASE WHEN phone IS NULL OR regexp_full_match(phone, '[\s\x{3000}]*') OR length(phone) < 11 THEN phone
+            ELSE left(phone, 3) || '*****' || right(phone, 3) END AS phone
+FROM coaches
+"""
