@@ -83,3 +83,13 @@ def format_utc(ts: str | Column, pattern: str) -> Column:
 def is_blank(c: str | Column) -> Column:
     """NULL, empty, or only Java whitespace (which includes U+3000)."""
     return col(c).isNull() | as_text(c).rlike(r"^\p{javaWhitespace}*$")
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(x)`` with ``x`` bound to ``value`` once.
+
+    An expression used several times is otherwise copied into the plan at each use;
+    nesting such rules multiplies the copies. Binding through a one-element array
+    keeps the expression tree linear in the number of rules.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from steward.columns import as_text
+from steward.columns import as_text, let
 
 ARABIC_DIGITS = "0123456789"
 # Digit characters 0-9, everyday and financial.
@@ -59,9 +59,11 @@ def _positional(int_digits: Column, digits: str, units: tuple[str, str, str]) ->
     group_units = F.array(*[F.lit(u) for u in GROUP_UNITS])
 
     def one(g):
-        text = _group_text(F.substr(padded, g * 4 + 1, F.lit(4)), digits, units)
-        text = F.when(g == 0, F.regexp_replace(text, f"^{ZERO}", "")).otherwise(text)
-        return F.when(text == "", F.lit("")).otherwise(F.concat(text, F.element_at(group_units, groups - g)))
+        def finish(text):
+            text = F.when(g == 0, F.regexp_replace(text, f"^{ZERO}", "")).otherwise(text)
+            return let(text, lambda t: F.when(t == "", F.lit("")).otherwise(
+                F.concat(t, F.element_at(group_units, groups - g))))
+        return let(_group_text(F.substr(padded, g * 4 + 1, F.lit(4)), digits, units), finish)
 
     spelled = F.array_join(F.transform(F.sequence(F.lit(0), groups - 1), one), "")
     return F.when(int_digits == "0", F.lit(ZERO)).otherwise(spelled)
@@ -74,19 +76,26 @@ def numerals_to_chinese(c, mode: int) -> Column:
     digit after 点. Ten is 一十. Integer parts over 24 digits pass unchanged.
     """
     digits, units = _style(mode)
-    v = as_text(c)
-    t = F.trim(v)
-    is_number = t.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
-    int_digits = F.regexp_replace(F.regexp_extract(t, r"^-?([0-9]+)", 1), "^0+(?=.)", "")
-    frac = F.regexp_extract(t, r"\.([0-9]+)$", 1)
-    sign = F.when(t.startswith("-"), F.lit(MINUS)).otherwise(F.lit(""))
-    if mode in (1, 2):
-        whole = _positional(int_digits, digits, units)
-    else:
-        whole = F.translate(int_digits, ARABIC_DIGITS, digits)
-    tail = F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit(POINT), F.translate(frac, ARABIC_DIGITS, digits)))
-    spelled = F.concat(sign, whole, tail)
-    return F.when(is_number & (F.char_length(int_digits) <= MAX_DIGITS), spelled).otherwise(v)
+
+    def spell(v):
+        t = F.trim(v)
+        is_number = t.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+        frac = F.regexp_extract(t, r"\.([0-9]+)$", 1)
+        sign = F.when(t.startswith("-"), F.lit(MINUS)).otherwise(F.lit(""))
+        tail = F.when(frac == "", F.lit("")).otherwise(
+            F.concat(F.lit(POINT), F.translate(frac, ARABIC_DIGITS, digits)))
+
+        def with_digits(int_digits):
+            if mode in (1, 2):
+                whole = _positional(int_digits, digits, units)
+            else:
+                whole = F.translate(int_digits, ARABIC_DIGITS, digits)
+            spelled = F.concat(sign, whole, tail)
+            return F.when(is_number & (F.char_length(int_digits) <= MAX_DIGITS), spelled).otherwise(v)
+
+        return let(F.regexp_replace(F.regexp_extract(t, r"^-?([0-9]+)", 1), "^0+(?=.)", ""), with_digits)
+
+    return let(as_text(c), spell)
 
 
 def _section_value(section: Column, digits: str, units: tuple[str, str, str]) -> Column:
@@ -109,33 +118,36 @@ def numerals_from_chinese(c, mode: int) -> Column:
     Text that is not a numeral written as ``numerals_to_chinese`` writes it gives NULL.
     """
     digits, units = _style(mode)
-    v = F.trim(as_text(c))
-    negative = v.startswith(MINUS)
-    body = F.regexp_replace(v, f"^{MINUS}", "")
-    int_text = F.regexp_extract(body, f"^([^{POINT}]*)", 1)
-    frac_text = F.regexp_extract(body, f"{POINT}(.*)$", 1)
-    frac = F.translate(frac_text, digits, ARABIC_DIGITS)
-    if mode in (1, 2):
-        normal = F.when(int_text.startswith(units[2]), F.concat(F.lit(digits[1]), int_text)).otherwise(int_text)
-        groups = r"^(?:(.*)亿)?(?:(.*)万)?(.*)$"
-        yi = F.regexp_extract(normal, groups, 1)
-        wan = F.regexp_extract(normal, groups, 2)
-        rest = F.regexp_extract(normal, groups, 3)
-        value = (_section_value(yi, digits, units) * F.lit(100_000_000)
-                 + _section_value(wan, digits, units) * F.lit(10_000)
-                 + _section_value(rest, digits, units))
-        int_digits = value.cast("string")
-        in_range = F.char_length(int_digits) <= 12
-    else:
+
+    def parse(v):
+        negative = v.startswith(MINUS)
+        body = F.regexp_replace(v, f"^{MINUS}", "")
+        int_text = F.regexp_extract(body, f"^([^{POINT}]*)", 1)
+        frac_text = F.regexp_extract(body, f"{POINT}(.*)$", 1)
+        frac = F.translate(frac_text, digits, ARABIC_DIGITS)
+        sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
+        frac_part = F.when(frac_text == "", F.lit("")).otherwise(F.concat(F.lit("."), frac))
+
+        def check(arabic, canonical, in_range):
+            round_trip = numerals_to_chinese(arabic, mode) == canonical
+            well_formed = arabic.rlike(r"^-?[0-9]+(\.[0-9]+)?$") & in_range & (int_text != "")
+            return F.when(well_formed & round_trip, arabic)
+
+        if mode in (1, 2):
+            def positional(normal):
+                groups = r"^(?:(.*)亿)?(?:(.*)万)?(.*)$"
+                value = (_section_value(F.regexp_extract(normal, groups, 1), digits, units) * F.lit(100_000_000)
+                         + _section_value(F.regexp_extract(normal, groups, 2), digits, units) * F.lit(10_000)
+                         + _section_value(F.regexp_extract(normal, groups, 3), digits, units))
+                canonical = F.concat(F.when(negative, F.lit(MINUS)).otherwise(F.lit("")), normal,
+                                     F.when(frac_text == "", F.lit("")).otherwise(F.concat(F.lit(POINT), frac_text)))
+                return let(value.cast("string"), lambda int_digits: let(
+                    F.concat(sign, int_digits, frac_part),
+                    lambda arabic: check(arabic, canonical, F.char_length(int_digits) <= 12)))
+
+            normal = F.when(int_text.startswith(units[2]), F.concat(F.lit(digits[1]), int_text)).otherwise(int_text)
+            return let(normal, positional)
         int_digits = F.regexp_replace(F.translate(int_text, digits, ARABIC_DIGITS), "^0+(?=.)", "")
-        in_range = F.lit(True)
-    arabic = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), int_digits,
-                      F.when(frac_text == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)))
-    if mode in (1, 2):
-        canonical = F.concat(F.when(negative, F.lit(MINUS)).otherwise(F.lit("")), normal,
-                             F.when(frac_text == "", F.lit("")).otherwise(F.concat(F.lit(POINT), frac_text)))
-    else:
-        canonical = v
-    round_trip = numerals_to_chinese(arabic, mode) == canonical
-    well_formed = arabic.rlike(r"^-?[0-9]+(\.[0-9]+)?$") & in_range & (int_text != "")
-    return F.when(well_formed & round_trip, arabic)
+        return let(F.concat(sign, int_digits, frac_part), lambda arabic: check(arabic, v, F.lit(True)))
+
+    return let(F.trim(as_text(c)), parse)
