@@ -148,7 +148,7 @@ def enforce_domains(df: DataFrame, rules: Sequence[StandardRule], standards: Dat
     for r in rules:
         listed = standards.where(col(name_col) == F.lit(r.standard))
         codes = listed.select(col(code_col).cast("string").alias("__code")).distinct()
-        null_ok = (listed.groupBy().agg(F.bool_or(col(not_null_col)).alias("__nn"))
+        null_ok = (listed.groupBy(col(name_col)).agg(F.bool_or(col(not_null_col)).alias("__nn"))
                    .where(~F.coalesce(F.col("__nn"), F.lit(False)))
                    .select(F.lit(None).cast("string").alias("__code")))
         allowed = codes.unionByName(null_ok)

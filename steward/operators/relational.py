@@ -69,13 +69,17 @@ def filter_rows(df: DataFrame, rules: Sequence[FilterRule]) -> DataFrame:
     ``a OR b AND c`` is ``(a OR b) AND c``. Numeric columns compare as numbers, text
     columns as text; a comparison on NULL counts as false. Rules with a blank value
     are dropped.
+
+    The comparisons are combined with AND and OR only, so SQL's NULL logic keeps a row
+    exactly when treating each NULL comparison as false would; the plain predicates
+    are kept, which lets Parquet scans apply them.
     """
     active = [r for r in rules if r.value is not None and str(r.value).strip() != ""]
     if not active:
         return df
-    cond = F.coalesce(_predicate(df, active[0]), F.lit(False))
+    cond = _predicate(df, active[0])
     for rule in active[1:]:
-        p = F.coalesce(_predicate(df, rule), F.lit(False))
+        p = _predicate(df, rule)
         cond = (cond | p) if rule.is_or else (cond & p)
     return df.where(cond)
 

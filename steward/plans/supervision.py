@@ -15,11 +15,17 @@ from steward.columns import as_double, utc_date
 from steward.sources.readers import read_table
 
 
-def readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Temperature uploads with re-sent copies removed (one row per id)."""
+def readings(spark: SparkSession, data_dir: str, *columns: str, where=None) -> DataFrame:
+    """Temperature uploads with re-sent copies removed (one row per id).
+
+    Copies are equal in every column, so a row filter ``where`` is applied before the
+    copies are removed, where it can reach the scan.
+    """
     df = read_table(spark, data_dir, "equipment_temperature")
     if columns:
         df = df.select("id", *[c for c in columns if c != "id"])
+    if where is not None:
+        df = df.where(where)
     return df.dropDuplicates(["id"])
 
 
@@ -62,7 +68,8 @@ LEFT JOIN (
 
 def daily_car_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature summary per car: distinct readings and min/max/mean of numeric values."""
-    r = readings(spark, data_dir, "car_license", "trigger_time", "temperature").where(F.col("trigger_time").isNotNull())
+    r = readings(spark, data_dir, "car_license", "trigger_time", "temperature",
+                 where=F.col("trigger_time").isNotNull())
     value = as_double("temperature")
     return (r.groupBy("car_license", utc_date("trigger_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"), F.min(value).alias("min_temp"),

@@ -224,7 +224,7 @@ def partition_value(ts_col: str, grain: str):
     if grain == "week":
         d = utc_date(ts_col)
         week_year = F.extract(F.lit("YEAROFWEEK"), d)
-        return F.format_string("%04d%02d", week_year, F.weekofyear(d))
+        return F.when(d.isNotNull(), F.format_string("%04d%02d", week_year, F.weekofyear(d)))
     raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
 
 
