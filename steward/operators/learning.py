@@ -125,3 +125,13 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """Load a saved pipeline for scoring."""
     return PipelineModel.load(path)
+
+
+def fit_and_keep(pipeline: Pipeline, data: DataFrame, path: str) -> PipelineModel:
+    """Fit, save the fitted pipeline to ``path`` and return the saved copy, loaded back.
+
+    Scoring with the loaded copy keeps training-time state (such as a fitted model's
+    training summary, which refers to the session) out of the tasks that score rows.
+    """
+    save_model(pipeline.fit(data), path)
+    return load_model(path)

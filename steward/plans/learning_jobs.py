@@ -35,7 +35,8 @@ def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def exam_pass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass probability and prediction for test exams from an elastic-net logistic model fit on the train rows."""
     data = _split_features(spark, data_dir)
-    model = ml.logistic_regression().fit(data.where(F.col("split") == "train"))
+    model = ml.fit_and_keep(Pipeline(stages=[ml.logistic_regression()]), data.where(F.col("split") == "train"),
+                            fresh_path(spark, "exam_pass_logistic"))
     scored = model.transform(data.where(F.col("split") == "test"))
     p = ml.positive_probability(scored)
     return scored.select("exam_id", F.col(ml.LABEL).cast("int").alias("result"), p,
@@ -52,14 +53,15 @@ def theory_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     exams = read_table(spark, data_dir, "exam_results", ["exam_id", "score1", "score2"])
     data = ml.prepare_features(exams.withColumn("target", F.col("score1")), ["score2"], "target",
                                keep=["exam_id", "score1"])
-    model = ml.linear_regression().fit(data)
+    model = ml.fit_and_keep(Pipeline(stages=[ml.linear_regression()]), data, fresh_path(spark, "theory_score_model"))
     return model.transform(data).select("exam_id", "score1", F.col("prediction").alias("fitted"))
 
 
 def exam_pass_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted log priors and log feature probabilities of multinomial naive Bayes, one row per class present."""
     data = ml.prepare_features(labelled_exams(spark, data_dir), EXAM_FEATURES, "result")
-    model = ml.naive_bayes(0.01).fit(data)
+    model = ml.fit_and_keep(Pipeline(stages=[ml.naive_bayes(0.01)]), data,
+                            fresh_path(spark, "exam_naive_bayes")).stages[0]
     pi, theta = model.pi.toArray(), model.theta.toArray()
     params = spark.createDataFrame(
         [(k, float(pi[k]), float(theta[k][0]), float(theta[k][1])) for k in range(len(pi))],
@@ -86,9 +88,7 @@ def score_unlabelled_exams(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in EXAM_FEATURES], F.col("result").cast("double").alias(ml.LABEL))
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=EXAM_FEATURES, outputCol=ml.FEATURES),
                                 ml.logistic_regression()])
-    path = fresh_path(spark, "exam_pass_model")
-    ml.save_model(pipeline.fit(train), path)
-    model = ml.load_model(path)
+    model = ml.fit_and_keep(pipeline, train, fresh_path(spark, "exam_pass_model"))
     exams = read_table(spark, data_dir, "exam_results", ["exam_id", "score1", "score2", "result"])
     todo = exams.where(F.col("result").isNull() & F.col("score1").isNotNull() & F.col("score2").isNotNull()) \
         .select("exam_id", *[F.col(c).cast("double").alias(c) for c in EXAM_FEATURES])
@@ -106,6 +106,7 @@ def alarm_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     alarms = read_table(spark, data_dir, "equipment_alarms", ["id", "alarm_type", "remark"]) \
         .where(F.col("remark").isNotNull() & F.col("alarm_type").isNotNull())
     data = alarms.select("*", ml.split_column("id", (0.8, 0.2), TEXT_SPLIT_SEED, ["train", "test"]).alias("split"))
-    model = ml.text_classifier("remark", "alarm_type").fit(data.where(F.col("split") == "train"))
+    model = ml.fit_and_keep(ml.text_classifier("remark", "alarm_type"), data.where(F.col("split") == "train"),
+                            fresh_path(spark, "alarm_text_model"))
     scored = ml.label_text(model, model.transform(data.where(F.col("split") == "test")), "predicted_type")
     return scored.select("id", "alarm_type", "predicted_type")

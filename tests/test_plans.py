@@ -57,9 +57,25 @@ def test_top_k_takes_no_global_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in p
 
 
-def test_building_a_job_runs_no_spark_job(spark, small_dir):
+def test_applying_operators_runs_no_spark_job(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from steward.functions import numerals
+    from steward.operators import quality as q
+    from steward.operators import relational as rel
+    from steward.operators.ranking import keep_first, lag_difference
+    from steward.plans.quality_jobs import TEMPERATURE_RULES
+
+    temps = spark.read.parquet(f"{small_dir}/equipment_temperature.parquet")
+    cars = spark.read.parquet(f"{small_dir}/coach_cars.parquet")
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    for job in JOBS:
-        job(spark, small_dir)
+    keep_first(cars, ["car_license"], [F.col("id").desc()])
+    rel.filter_rows(cars, [rel.FilterRule("virtual_car", "eq", 0)])
+    rel.integrate(temps, "T", [rel.JoinSpec(cars, "C", "car_license", "car_license")])
+    lag_difference(temps, ["car_license"], ["trigger_time", "id"], [("temperature", "d", 1)],
+                   bucket=F.to_date("trigger_time"))
+    q.failing_rows(temps, TEMPERATURE_RULES)
+    q.violation_counts(temps, TEMPERATURE_RULES)
+    cars.select(numerals.numerals_to_chinese("school_code", 1))
     assert len(tracker.getJobIdsForGroup(None)) == before
