@@ -247,7 +247,7 @@ def run_sql_step(spark: SparkSession, data_dir: str) -> DataFrame:
     cars = keep_first(read_table(spark, data_dir, "coach_cars"), ["car_license"],
                       [F.col("gmt_modify").desc(), F.col("id").desc()])
     tables = {
-        "readings": read_table(spark, data_dir, "equipment_temperature").dropDuplicates(["id"]),
+        "readings": read_table(spark, data_dir, "equipment_temperature").distinct(),
         "latest_cars": cars,
         "equipment": read_table(spark, data_dir, "equipment"),
         "coaches": read_table(spark, data_dir, "coaches"),

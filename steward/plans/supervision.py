@@ -18,15 +18,18 @@ from steward.sources.readers import read_table
 def readings(spark: SparkSession, data_dir: str, *columns: str, where=None) -> DataFrame:
     """Temperature uploads with re-sent copies removed (one row per id).
 
-    Copies are equal in every column, so a row filter ``where`` is applied before the
-    copies are removed, where it can reach the scan.
+    Uploads with equal ids are identical copies, so removing equal rows over the
+    chosen columns (id among them) leaves one row per id. That is a hash aggregation
+    reduced on each task before the shuffle, where keeping an arbitrary row per id
+    would sort every row twice. A row filter ``where`` is applied first, so it reaches
+    the scan.
     """
     df = read_table(spark, data_dir, "equipment_temperature")
     if columns:
         df = df.select("id", *[c for c in columns if c != "id"])
     if where is not None:
         df = df.where(where)
-    return df.dropDuplicates(["id"])
+    return df.distinct()
 
 
 def school_terminal_health(spark: SparkSession, data_dir: str) -> DataFrame:

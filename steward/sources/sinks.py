@@ -118,15 +118,23 @@ def write_overwrite(spark: SparkSession, batch: DataFrame, target: Target,
 
     With ``keep_definition`` the batch is cast to the existing target's columns and
     types, so the target keeps its definition.
+
+    The batch is cached while it is checked and written: the emptiness check runs the
+    upstream shuffle stages and the first partition, and the write reuses them
+    instead of computing the batch a second time.
     """
-    if batch.isEmpty():
-        return LoadReport(target.name, "overwrite", None, 0, None)
     if keep_definition and target.jdbc_url is None and _exists(spark, target):
         batch = conform_to(batch, read_target(spark, target).schema)
-    batch, written = _observed(batch, "written")
-    _save(batch, target, "overwrite")
-    n = _count(written)
-    return LoadReport(target.name, "overwrite", None, n, n)
+    batch = batch.persist()
+    try:
+        if batch.isEmpty():
+            return LoadReport(target.name, "overwrite", None, 0, None)
+        observed, written = _observed(batch, "written")
+        _save(observed, target, "overwrite")
+        n = _count(written)
+        return LoadReport(target.name, "overwrite", None, n, n)
+    finally:
+        batch.unpersist()
 
 
 def write_append(spark: SparkSession, batch: DataFrame, target: Target) -> LoadReport:
