@@ -246,3 +246,21 @@ def temperature_quantiles_by_school(spark: SparkSession, data_dir: str, accuracy
     return (r.where(F.col("v").isNotNull()).join(e, r.equipment_id == e.terminal, "inner")
             .groupBy("school_code").agg(q.alias("q"))
             .select("school_code", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
+
+
+def alarm_recovery_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per alarm type and level: recovered alarms and approximate median and 95th percentile minutes to recovery.
+
+    Only alarms recovered at or after they were raised count. The percentiles keep a
+    bounded summary per group on each task (rank error at most n / accuracy).
+    """
+    a = read_table(spark, data_dir, "equipment_alarms").select("alarm_type", "alarm_level", "trigger_time",
+                                                                "recover_time")
+    minutes = (F.unix_micros("recover_time") - F.unix_micros("trigger_time")) / F.lit(60_000_000.0)
+    q = F.percentile_approx("minutes", [0.5, 0.95], accuracy)
+    return (a.where(F.col("recover_time") >= F.col("trigger_time"))
+            .select("alarm_type", "alarm_level", minutes.alias("minutes"))
+            .groupBy("alarm_type", "alarm_level")
+            .agg(F.count(F.lit(1)).alias("recovered"), q.alias("q"))
+            .select("alarm_type", "alarm_level", "recovered", F.col("q")[0].alias("p50_minutes"),
+                    F.col("q")[1].alias("p95_minutes")))

@@ -43,6 +43,23 @@ def test_quantiles_within_rank_tolerance(spark, mid_dir):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
+def test_alarm_recovery_quantiles_within_rank_tolerance(spark, mid_dir):
+    got = {(r.alarm_type, r.alarm_level): r for r in sv.alarm_recovery_quantiles(spark, mid_dir).collect()}
+    values: dict[tuple, list[float]] = {}
+    for t, lvl, m in duck(mid_dir).sql(
+            "SELECT alarm_type, alarm_level, (epoch_us(recover_time) - epoch_us(trigger_time)) / 60000000.0 "
+            "FROM equipment_alarms WHERE recover_time >= trigger_time").fetchall():
+        values.setdefault((t, lvl), []).append(m)
+    assert set(got) == set(values)
+    for k, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[k].recovered == n
+        for q, est in ((0.5, got[k].p50_minutes), (0.95, got[k].p95_minutes)):
+            ranks = [i + 1 for i, v in enumerate(vs) if abs(v - est) < 1e-9]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n + 1
+
+
 def test_dedup_any_keeps_one_whole_input_row_per_key(spark, odd_dir):
     out = gj.dedup_cars_any(spark, odd_dir).collect()
     src = {tuple(r.values()) for r in pq.read_table(f"{odd_dir}/coach_cars.parquet",
