@@ -243,13 +243,16 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, grain: str = "day
     Rows with a NULL time go to the default (NULL) partition. Readers filtering on the
     partition column read only the matching folders.
 
-    No shuffle: each task sorts its own rows by folder and writes one file per folder
-    it holds, so a busy day is written by many tasks in parallel instead of one.
-    Inputs laid out by arrival time hold few days per task, which keeps files few.
+    Rows are range-partitioned on (folder, time) before writing. Each task then holds
+    a contiguous stretch of time and writes one file for each of the few folders it
+    covers, so the number of files stays near the number of tasks plus folders
+    whatever the input order, and a busy day is split over several tasks instead of
+    landing in one.
     """
     require_columns(df, [time_col])
     name = partition_col or grain
     (df.withColumn(name, partition_value(time_col, grain))
+       .repartitionByRange(F.col(name), col(time_col))
        .write.mode("overwrite").partitionBy(name).format(fmt).save(path))
 
 
