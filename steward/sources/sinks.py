@@ -290,3 +290,40 @@ def write_documents_overwrite(df: DataFrame, path_or_collection: str, fmt: str =
         w.save(path_or_collection)
     else:
         w.save()
+
+
+def upsert_statements(target_table: str, staging_table: str, keys: Sequence[str],
+                      columns: Sequence[str]) -> list[str]:
+    """SQL that replaces target rows whose key is in the staging table, then inserts the staging rows.
+
+    Run the statements in one database transaction; a rerun with the same staging
+    rows gives the same target. Names are quoted with double quotes.
+    """
+    if not keys:
+        raise ValueError("an upsert needs key columns")
+
+    def q(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    match = " AND ".join(f"s.{q(k)} = t.{q(k)}" for k in keys)
+    cols = ", ".join(q(c) for c in columns)
+    return [
+        f"DELETE FROM {target_table} t WHERE EXISTS (SELECT 1 FROM {staging_table} s WHERE {match})",
+        f"INSERT INTO {target_table} ({cols}) SELECT {cols} FROM {staging_table}",
+    ]
+
+
+def write_upsert_jdbc(spark: SparkSession, batch: DataFrame, target: Target, keys: Sequence[str],
+                      staging_table: str, run_in_transaction) -> LoadReport:
+    """Upsert into a JDBC table: the batch is written to ``staging_table`` in parallel by
+    Spark, then ``run_in_transaction(statements)`` (the caller's database client) deletes
+    the target rows whose key is staged and inserts the staged rows in one transaction.
+    No key list passes through the driver.
+    """
+    if target.jdbc_url is None:
+        raise ValueError("write_upsert_jdbc needs a JDBC target")
+    staging = Target(jdbc_url=target.jdbc_url, jdbc_table=staging_table, options=target.options)
+    observed, written = _observed(batch, "written")
+    _save(observed, staging, "overwrite")
+    run_in_transaction(upsert_statements(target.jdbc_table, staging_table, keys, batch.columns))
+    return LoadReport(target.name, "upsert", None, _count(written), None)

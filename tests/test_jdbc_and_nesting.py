@@ -68,3 +68,31 @@ def test_enrich_chain_keys_from_earlier_tables(spark):
                            ages=[("e_days", "E^made"), ("c_days", "C^made")], as_of=dt.date(2024, 7, 1))
     got = sorted((r["E^id"], r["A^plate"], r.e_days, r.c_days) for r in out.collect())
     assert got == [(1, "P1", 1, 182), (1, "P2", 1, None), (2, None, 30, None)]
+
+
+def test_jdbc_upsert_through_a_staging_table(spark):
+    from steward.sources.sinks import write_upsert_jdbc
+
+    url = derby_url()
+    base = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, 20, "c")], "ID long, K int, V string")
+    base.write.format("jdbc").option("url", url).option("dbtable", "T").options(**DRIVER).save()
+    batch = spark.createDataFrame([(7, 20, "n1"), (8, 30, "n2")], "ID long, K int, V string")
+
+    def run_in_transaction(statements):
+        # The test drives the embedded database through the JVM's JDBC driver manager.
+        conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+        try:
+            conn.setAutoCommit(False)
+            stmt = conn.createStatement()
+            for s in statements:
+                stmt.executeUpdate(s)
+            conn.commit()
+        finally:
+            conn.close()
+
+    target = Target(jdbc_url=url, jdbc_table="T", options=DRIVER)
+    for _ in range(2):
+        report = write_upsert_jdbc(spark, batch, target, ["K"], "T_STAGING", run_in_transaction)
+        assert report.rows_written == 2
+        got = sorted(tuple(r) for r in read_target(spark, target).collect())
+        assert got == [(1, 10, "a"), (7, 20, "n1"), (8, 30, "n2")]
