@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -134,7 +136,7 @@ def test_upgrade_national_id(spark):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.dates(min_value=__import__("datetime").date(1900, 1, 1), max_value=__import__("datetime").date(1999, 12, 31)),
+@given(st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(1999, 12, 31)),
        st.integers(min_value=100000, max_value=999999), st.integers(min_value=0, max_value=999))
 def test_upgraded_ids_have_the_18_character_shape(spark, birth, region, seq):
     old = f"{region}{birth:%y%m%d}{seq:03d}"
@@ -220,7 +222,6 @@ def test_formats(spark):
 
 
 def test_same_day_at_utc_plus_8(spark):
-    import datetime as dt
     utc = dt.timezone.utc
     rows = [(dt.datetime(2024, 1, 1, 15, 0, tzinfo=utc), dt.datetime(2024, 1, 1, 17, 0, tzinfo=utc)),
             (dt.datetime(2024, 1, 1, 10, 0, tzinfo=utc), dt.datetime(2024, 1, 1, 12, 0, tzinfo=utc)),

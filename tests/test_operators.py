@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,7 +181,7 @@ def test_conform_lenient_casts(spark):
                          TargetColumn("cs", "tinyint"), TargetColumn("zz", "varchar")])
     out = conform_to_target(df, [("a", "ai"), ("b", "bd"), ("c", "cs"), ("missing", "zz")], contract)
     assert out.dtypes == [("ai", "int"), ("bd", "decimal(5,1)"), ("cs", "smallint")]
-    assert [tuple(r) for r in out.collect()] == [(12, __import__("decimal").Decimal("36.6"), None), (None, None, 1)]
+    assert [tuple(r) for r in out.collect()] == [(12, Decimal("36.6"), None), (None, None, 1)]
 
 
 def test_coalesce_sources_mixed_types_and_empty_text(spark):
