@@ -197,3 +197,34 @@ def test_roster_matches_plain_rules(spark, odd_dir):
 def test_governance_job_loads_every_output(spark, small_dir):
     audit = gj.governance_job(spark, small_dir).collect()
     assert len(audit) == 3 and all(r.rows_written > 0 and r.load_mode == "overwrite" for r in audit)
+
+
+def test_quality_job_reports_match_separate_aggregations(spark, small_dir):
+    from steward.operators import quality as q
+    from steward.session import fresh_path
+    from steward.sources.readers import read_table
+
+    df = read_table(spark, small_dir, "equipment_temperature")
+    report = qj.run_quality_job(spark, df, qj.TEMPERATURE_RULES, fresh_path(spark, "quality"))
+    assert sorted(map(tuple, report.counts.collect())) == \
+        sorted(map(tuple, q.violation_counts(df, qj.TEMPERATURE_RULES).collect()))
+    assert tuple(report.summary.first()) == tuple(q.quality_summary(df, qj.TEMPERATURE_RULES).first())
+    assert spark.read.parquet(f"{report.collection}_counts").count() == 7
+    assert spark.read.parquet(report.collection).count() == report.summary.first().failing_rows
+
+
+def test_master_job_append_and_upsert(spark, small_dir):
+    from steward.session import fresh_path
+    from steward.sources.sinks import Target, read_target
+
+    spec = mj.car_master_spec(small_dir)
+    target = Target(path=fresh_path(spark, "master"))
+    first = mj.master_data_job(spark, spec, target, "overwrite")
+    n = read_target(spark, target).count()
+    assert first.rows_written == n
+    mj.master_data_job(spark, spec, target, "append")
+    assert read_target(spark, target).count() == 2 * n
+    version = Target(path=fresh_path(spark, "master_v2"))
+    report = mj.master_data_job(spark, spec, target, "upsert", new_version=version)
+    assert (report.rows_before, report.rows_written, report.rows_after) == (2 * n, n, n)
+    assert read_target(spark, version).select("car_license").distinct().count() == n
