@@ -268,6 +268,20 @@ def upgrade_coach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(coaches, [CleanRule("upgrade_national_id", ["id_card"])])
 
 
+UPGRADE_COACH_IDS_SQL = r"""
+SELECT coach_id,
+  CASE WHEN id_card IS NULL OR regexp_full_match(id_card,
+              '[\s\x{3000}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{1C}-\x{1F}]*')
+            OR length(id_card) = 18 THEN id_card
+       WHEN regexp_full_match(id_card, '[0-9]{15}') AND TRY_STRPTIME(substr(body, 7, 8), '%Y%m%d') IS NOT NULL
+       THEN body || substr('10X98765432', CAST(list_sum(list_transform(range(17), lambda i:
+              CAST(substr(body, i + 1, 1) AS INTEGER) * [7, 9, 10, 5, 8, 4, 2, 1, 6, 3, 7, 9, 10, 5, 8, 4, 2][i + 1]))
+              % 11 AS INTEGER) + 1, 1) END AS id_card
+FROM (SELECT *, left(id_card, 6) || CASE WHEN substr(id_card, 7, 2) = '00' THEN '20' ELSE '19' END
+                || substr(id_card, 7) AS body FROM coaches)
+"""
+
+
 def definition_numerals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process definition ids written as positional Chinese numerals and digit by digit."""
     runs = read_table(spark, data_dir, "task_runs", ["exec_id", "process_definition_id"])
@@ -289,6 +303,9 @@ def imei_to_hex(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(eq, [CleanRule("radix", ["imei"], {"into": "imei_hex", "from_base": 10, "to_base": 16})])
 
 
+IMEI_TO_HEX_SQL = "SELECT id, upper(to_hex(TRY_CAST(trim(imei) AS UBIGINT))) AS imei_hex FROM equipment"
+
+
 def normalize_teach_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Car-type lists split on spaced ',' or ';' and rejoined with ','; trailing empty parts dropped."""
     coaches = read_table(spark, data_dir, "coaches", ["coach_id", "teach_types"])
@@ -296,6 +313,12 @@ def normalize_teach_types(spark: SparkSession, data_dir: str) -> DataFrame:
                                      {"separator_regex": r"\s*[,;]\s*", "limit": 0})])
 
 
+NORMALIZE_TEACH_TYPES_SQL = r"""
+SELECT coach_id, rtrim(array_to_string(regexp_split_to_array(teach_types, '\s*[,;]\s*'), ','), ',') AS teach_types
+FROM coaches
+"""
+
+
 def mask_coach_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coach names masked, keeping the first one or two characters."""
     coaches = read_table(spark, data_dir, "coaches", ["coach_id", "name"])
