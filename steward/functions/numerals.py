@@ -114,8 +114,9 @@ def _section_value(section: Column, digits: str, units: tuple[str, str, str]) ->
 def numerals_from_chinese(c, mode: int) -> Column:
     """Read Chinese numerals back into decimal text; the inverse of ``numerals_to_chinese``.
 
-    Positional values must be below 10^12 (groups 亿 and 万). A leading 十 reads as 一十.
-    Text that is not a numeral written as ``numerals_to_chinese`` writes it gives NULL.
+    Positional values must be below 10^12 (groups 亿 and 万). Only text written the way
+    ``numerals_to_chinese`` writes it is read (ten is 一十, so a bare 十 is not a
+    numeral); anything else gives NULL.
     """
     digits, units = _style(mode)
 
@@ -145,8 +146,7 @@ def numerals_from_chinese(c, mode: int) -> Column:
                     F.concat(sign, int_digits, frac_part),
                     lambda arabic: check(arabic, canonical, F.char_length(int_digits) <= 12)))
 
-            normal = F.when(int_text.startswith(units[2]), F.concat(F.lit(digits[1]), int_text)).otherwise(int_text)
-            return let(normal, positional)
+            return let(int_text, positional)
         int_digits = F.regexp_replace(F.translate(int_text, digits, ARABIC_DIGITS), "^0+(?=.)", "")
         return let(F.concat(sign, int_digits, frac_part), lambda arabic: check(arabic, v, F.lit(True)))
 

@@ -289,6 +289,30 @@ def definition_numerals(spark: SparkSession, data_dir: str) -> DataFrame:
                        numerals.numerals_to_chinese("process_definition_id", 3).alias("cn_digits"))
 
 
+def _duck_group_text(s: str, k: str) -> str:
+    """DuckDB text of one four-digit group: digits with units, zero runs collapsed, trailing zeros dropped."""
+    digits = "'0123456789', '零一二三四五六七八九'"
+    parts = [f"(CASE WHEN substr({s}, {j + 1}, 1) = '0' THEN '零' "
+             f"ELSE translate(substr({s}, {j + 1}, 1), {digits}) || '{unit}' END)"
+             for j, unit in enumerate(("千", "百", "十", ""))]
+    raw = f"regexp_replace(regexp_replace({' || '.join(parts)}, '零+', '零', 'g'), '零$', '')"
+    return f"(CASE WHEN {k} = 0 THEN regexp_replace({raw}, '^零', '') ELSE {raw} END)"
+
+
+_GROUP = _duck_group_text("substr(p, k * 4 + 1, 4)", "k")
+
+DEFINITION_NUMERALS_SQL = f"""
+WITH t AS (SELECT exec_id, CAST(process_definition_id AS VARCHAR) AS d FROM task_runs),
+g AS (SELECT exec_id, d, CAST(ceil(length(d) / 4) AS INTEGER) AS n,
+             lpad(d, CAST(ceil(length(d) / 4) AS INTEGER) * 4, '0') AS p FROM t)
+SELECT exec_id,
+  CASE WHEN d = '0' THEN '零' ELSE array_to_string(list_transform(range(n), lambda k:
+    CASE WHEN {_GROUP} = '' THEN '' ELSE {_GROUP} || ['', '万', '亿', '兆', '京', '垓'][n - k] END), '') END AS cn_units,
+  translate(d, '0123456789', '零一二三四五六七八九') AS cn_digits
+FROM g
+"""
+
+
 def school_grade_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades written as a Chinese numeral and '级' read back as decimal text; anything else NULL."""
     schools = read_table(spark, data_dir, "schools", ["school_code", "grade"])
@@ -297,6 +321,17 @@ def school_grade_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.select("school_code", "grade", value.alias("grade_num"))
 
 
+SCHOOL_GRADE_NUMBERS_SQL = f"""
+WITH r AS (
+  SELECT d, CASE WHEN d = '0' THEN '零' ELSE array_to_string(list_transform(range(n), lambda k:
+           CASE WHEN {_GROUP} = '' THEN '' ELSE {_GROUP} || ['', '万', '亿', '兆', '京', '垓'][n - k] END), '')
+         END AS cn
+  FROM (SELECT d, CAST(ceil(length(d) / 4) AS INTEGER) AS n, lpad(d, CAST(ceil(length(d) / 4) AS INTEGER) * 4, '0') AS p
+        FROM (SELECT CAST(i AS VARCHAR) AS d FROM range(0, 10000) t(i))))
+SELECT s.school_code, s.grade, r.d AS grade_num FROM schools s LEFT JOIN r ON s.grade = r.cn || '级'
+"""
+
+
 def imei_to_hex(spark: SparkSession, data_dir: str) -> DataFrame:
     """IMEI converted from base 10 to upper-case base 16 as imei_hex; the imei column is dropped."""
     eq = read_table(spark, data_dir, "equipment", ["id", "imei"])

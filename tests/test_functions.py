@@ -176,9 +176,9 @@ def test_numerals_to_chinese(spark):
 
 
 def test_numerals_from_chinese(spark):
-    got = one(spark, ["一百二十三", "二十", "十", "零", "一万零一", "一", "abc", "一一", None],
+    got = one(spark, ["一百二十三", "二十", "一十", "十", "零", "一万零一", "一", "abc", "一一", None],
               lambda c: numerals.numerals_from_chinese(c, 1))
-    assert got == ["123", "20", "10", "0", "10001", "1", None, None, None]
+    assert got == ["123", "20", "10", None, "0", "10001", "1", None, None, None]
 
 
 @settings(max_examples=25, deadline=None)
