@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from steward.columns import as_decimal, col, require_columns
 
@@ -120,9 +123,10 @@ def lag_difference(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
         *[F.lag(values[src]).over(w_piece).alias(f"__prev_{i}") for i, (src, _, _) in enumerate(columns)],
         *[values[src].alias(f"__cur_{i}") for i, (src, _, _) in enumerate(columns)],
     )
-    order_struct = F.struct(*plain)
+    order_key = _packed_order(df, order_by) if len(order_by) == 2 else None
+    order_key = order_key if order_key is not None else F.struct(*plain)
     summary = keyed.groupBy(*keys, F.col(piece)).agg(
-        *[F.max_by(values[src], order_struct).alias(f"__last_{i}") for i, (src, _, _) in enumerate(columns)])
+        *[F.max_by(values[src], order_key).alias(f"__last_{i}") for i, (src, _, _) in enumerate(columns)])
     w_summary = Window.partitionBy(*keys).orderBy(F.col(piece).asc_nulls_first())
     carried = summary.select(
         *partition_by, piece,
@@ -134,3 +138,26 @@ def lag_difference(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
         outs.append(diff(F.col(f"__cur_{i}"), prev, max(0, scale or 0)).alias(new))
     return joined.select(*[col(c) for c in df.columns], *outs)
 
+
+
+_NULL_TIME = -900_000_000_000_000_000
+_SHIFT = 2**63
+
+
+def _packed_order(df: DataFrame, order_by) -> Column | None:
+    """(time, integer) ascending with NULL first, packed into one decimal(38,0), or None.
+
+    A single fixed-width key lets Spark keep the per-piece maximum in a hash
+    aggregate, updated in place, instead of sorting every row on the map side. Times
+    are microseconds (NULL below any real time); the integer is shifted to be
+    non-negative (NULL below any real value) and takes the low 20 digits.
+    """
+    first, second = order_by
+    if not isinstance(first, str) or not isinstance(second, str):
+        return None
+    t0, t1 = df.schema[first].dataType, df.schema[second].dataType
+    if not isinstance(t0, (TimestampType, TimestampNTZType)) or not isinstance(t1, IntegralType):
+        return None
+    micros = F.coalesce(F.unix_micros(col(first).cast("timestamp")), F.lit(_NULL_TIME))
+    low = F.coalesce(col(second).cast("decimal(20,0)") + F.lit(Decimal(_SHIFT + 1)), F.lit(Decimal(0)))
+    return (micros.cast("decimal(38,0)") * F.lit(Decimal(10**20)) + low).cast("decimal(38,0)")
