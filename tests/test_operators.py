@@ -223,3 +223,14 @@ def test_bad_mask_rule_raises(spark):
         mask(df, [MaskRule("nobody", "NAME")])
     with pytest.raises(ValueError):
         mask(df, [MaskRule("name", "IDCARD", 7)])
+
+
+def test_unique_check_on_repeated_ids(spark):
+    from steward.plans.quality_jobs import COACH_RULES
+
+    # Made-up coaches for the test; coach 7 appears three times.
+    rows = [(7, "王伟", "男", "11010519491231002X", "13800000000")] * 3 + [(8, "李娜", "女", None, "1")]
+    df = spark.createDataFrame(rows, "coach_id long, name string, gender string, id_card string, phone string")
+    out = q.failing_rows(df, COACH_RULES).collect()
+    flags = sorted(("coach_id" in r.violations, r.coach_id) for r in out)
+    assert flags == [(False, 8), (True, 7), (True, 7)]
