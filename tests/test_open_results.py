@@ -228,3 +228,14 @@ def test_master_job_append_and_upsert(spark, small_dir):
     report = mj.master_data_job(spark, spec, target, "upsert", new_version=version)
     assert (report.rows_before, report.rows_written, report.rows_after) == (2 * n, n, n)
     assert read_target(spark, version).select("car_license").distinct().count() == n
+
+
+def test_quality_job_on_a_shuffled_input_with_checkpoint(spark, odd_dir):
+    from steward.session import fresh_path
+    from steward.sources.readers import read_table
+
+    df = read_table(spark, odd_dir, "equipment_temperature")
+    plain = qj.run_quality_job(spark, df, qj.TEMPERATURE_RULES, fresh_path(spark, "q1"))
+    shuffled = qj.run_quality_job(spark, df.repartition(7, "car_license"), qj.TEMPERATURE_RULES,
+                                  fresh_path(spark, "q2"), checkpoint_input=True)
+    assert sorted(map(tuple, plain.counts.collect())) == sorted(map(tuple, shuffled.counts.collect()))
