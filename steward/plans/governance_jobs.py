@@ -543,3 +543,43 @@ def load_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_DECLARED_COLUMNS_SQL = "SELECT car_license, vin, school_code, CAST(NULL AS VARCHAR) AS owner_phone FROM coach_cars"
+
+
+CODED_CAR_COLUMNS = (("plate_color", "plate_color"), ("car_type", "car_type"))
+
+
+def standard_violations_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coded car column and value: register rows whose value is not an allowed code of the column's data
+    standard (NULL counts when the standard forbids it), the rows a standards check would drop.
+
+    Each column's values are counted first, then the counts meet the standard's code list in a null-safe anti
+    join, so only one row per distinct value crosses the join.
+    """
+    cars = read_table(spark, data_dir, "coach_cars", [c for c, _ in CODED_CAR_COLUMNS])
+    standards = read_table(spark, data_dir, "code_standards")
+    out = None
+    for column, standard in CODED_CAR_COLUMNS:
+        listed = standards.where(F.col("standard_name") == standard)
+        codes = listed.select(F.col("code").alias("__code")).distinct()
+        null_ok = (listed.groupBy("standard_name").agg(F.bool_or("not_null").alias("__nn"))
+                   .where(~F.coalesce(F.col("__nn"), F.lit(False)))
+                   .select(F.lit(None).cast("string").alias("__code")))
+        counts = cars.groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        bad = counts.join(codes.unionByName(null_ok), F.col("value").eqNullSafe(F.col("__code")), "left_anti")
+        part = bad.select(F.lit(column).alias("column_name"), F.lit(standard).alias("standard_name"), "value", "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+STANDARD_VIOLATIONS_BY_COLUMN_SQL = """
+SELECT 'plate_color' AS column_name, 'plate_color' AS standard_name, plate_color AS value, COUNT(*) AS rows
+FROM coach_cars
+WHERE plate_color IS NULL OR plate_color NOT IN (SELECT code FROM code_standards WHERE standard_name = 'plate_color')
+GROUP BY plate_color
+HAVING plate_color IS NOT NULL OR (SELECT bool_or(not_null) FROM code_standards WHERE standard_name = 'plate_color')
+UNION ALL
+SELECT 'car_type', 'car_type', car_type, COUNT(*) FROM coach_cars
+WHERE car_type IS NULL OR car_type NOT IN (SELECT code FROM code_standards WHERE standard_name = 'car_type')
+GROUP BY car_type
+HAVING car_type IS NOT NULL OR (SELECT bool_or(not_null) FROM code_standards WHERE standard_name = 'car_type')
+"""

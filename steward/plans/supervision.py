@@ -264,3 +264,35 @@ def alarm_recovery_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
             .agg(F.count(F.lit(1)).alias("recovered"), q.alias("q"))
             .select("alarm_type", "alarm_level", "recovered", F.col("q")[0].alias("p50_minutes"),
                     F.col("q")[1].alias("p95_minutes")))
+
+
+LATE_AFTER_MICROS = 24 * 3_600_000_000
+
+
+def late_upload_rate_by_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal: distinct readings with an event time, those arriving over 24 hours late, their share, and the
+    largest lateness in hours.
+
+    Copies count once. One aggregation per terminal, reduced on each task before the shuffle.
+    """
+    r = readings(spark, data_dir, "equipment_id", "trigger_time", "gmt_create",
+                 where=F.col("trigger_time").isNotNull())
+    lateness = F.unix_micros("gmt_create") - F.unix_micros("trigger_time")
+    return (r.groupBy("equipment_id")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(lateness > F.lit(LATE_AFTER_MICROS)).alias("late"),
+                 (F.max(lateness) / F.lit(3_600_000_000.0)).alias("max_late_hours"))
+            .select("equipment_id", "readings", "late", (F.col("late") / F.col("readings")).alias("late_share"),
+                    "max_late_hours"))
+
+
+LATE_UPLOAD_RATE_BY_TERMINAL_SQL = """
+WITH r AS (SELECT DISTINCT id, equipment_id, trigger_time, gmt_create FROM equipment_temperature
+           WHERE trigger_time IS NOT NULL)
+SELECT equipment_id, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE epoch_us(gmt_create) - epoch_us(trigger_time) > 86400000000) AS late,
+       (COUNT(*) FILTER (WHERE epoch_us(gmt_create) - epoch_us(trigger_time) > 86400000000))::DOUBLE / COUNT(*)
+         AS late_share,
+       MAX(epoch_us(gmt_create) - epoch_us(trigger_time)) / 3600000000.0 AS max_late_hours
+FROM r GROUP BY equipment_id
+"""
