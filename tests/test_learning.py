@@ -75,3 +75,14 @@ def test_text_classifier_accuracy_and_sparse_vectors(spark, mid_dir):
     assert sum(r.alarm_type == r.predicted_type for r in out) / len(out) >= 0.8
     pipe = ml.text_classifier("t", "y")
     assert pipe.getStages()[2].getNumFeatures() == 500_000
+
+
+def test_text_features_stay_sparse(spark):
+    from pyspark.ml.linalg import SparseVector
+
+    # Made-up alarm remarks for the test.
+    rows = [(1, "gps", "卫星数为0"), (2, "camera", "摄像头无图像"), (3, "gps", "定位漂移 待复核"), (4, "camera", "镜头被遮挡")]
+    df = spark.createDataFrame(rows, "id long, alarm_type string, remark string")
+    model = ml.text_classifier("remark", "alarm_type").fit(df)
+    feats = model.transform(df).select("features").collect()
+    assert all(isinstance(r.features, SparseVector) and r.features.size == 500_000 for r in feats)

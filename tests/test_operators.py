@@ -234,3 +234,25 @@ def test_unique_check_on_repeated_ids(spark):
     out = q.failing_rows(df, COACH_RULES).collect()
     flags = sorted(("coach_id" in r.violations, r.coach_id) for r in out)
     assert flags == [(False, 8), (True, 7), (True, 7)]
+
+
+def test_governance_load_fails_when_no_row_survives(spark):
+    from steward.operators.conform import Contract, StandardRule, TargetColumn
+    from steward.plans import governance as gov
+    from steward.session import fresh_path
+    from steward.sources.sinks import Target
+
+    cars = spark.createDataFrame([(1, "A", "7")], "id long, plate string, color string")
+    std = spark.createDataFrame([("color", "1", True)], "standard_name string, code string, not_null boolean")
+    contract = Contract([TargetColumn("plate", "varchar", not_null=True), TargetColumn("color", "varchar")])
+    job = gov.Job({
+        "cars": gov.Input(lambda s: cars),
+        "out": gov.Output("cars", contract, Target(path=fresh_path(spark, "never")),
+                          mappings=[("plate", "plate"), ("color", "color")],
+                          standards=[StandardRule("color", "color")], standards_table=lambda s: std,
+                          keep_definition=False),
+    })
+    with pytest.raises(ValueError, match="no row survives"):
+        gov.run(spark, job)
+    with pytest.raises(ValueError):
+        gov.run(spark, gov.Job({"cars": gov.Input(lambda s: cars)}))
