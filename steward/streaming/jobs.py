@@ -151,3 +151,16 @@ def run_until_idle(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful steps dropped as behind the watermark, over its recent progress reports.
+
+    For ``hourly_max`` this is zero whenever readings do not arrive before their event
+    time; anything else means some counted readings were lost, so check it after a run.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators:
+            total += int(op.numRowsDroppedByWatermark or 0)
+    return total

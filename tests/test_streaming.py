@@ -54,10 +54,15 @@ def test_alerts_once_per_reading(spark):
 def test_hourly_windows_late_side_table_and_open_windows(spark):
     target, late, cp = fresh_path(spark, "hourly"), fresh_path(spark, "late"), fresh_path(spark, "hourly_cp")
 
+    started = []
+
     def start(src):
-        return list(jobs.hourly_max(jobs.read_stream(spark, src, jobs.TEMPERATURE_SCHEMA), target, late, cp))
+        queries = list(jobs.hourly_max(jobs.read_stream(spark, src, jobs.TEMPERATURE_SCHEMA), target, late, cp))
+        started.append(queries[0])
+        return queries
 
     run_twice(spark, start)
+    assert sum(jobs.rows_dropped_by_watermark(q) for q in started) == 0
     emitted = spark.read.parquet(target)
     result = emitted.unionByName(jobs.open_windows(spark, cp))
     got = sorted((r.car_license, r.window_start.astimezone(UTC).hour, r.readings, r.max_temp) for r in result.collect())
