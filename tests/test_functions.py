@@ -1,4 +1,7 @@
-"""Column rules on small hand-built rows, including NULL, empty, whitespace and CJK text."""
+"""Column rules on small hand-built rows, including NULL, empty, whitespace and CJK text.
+
+The names, national ID numbers and phone numbers below are made up for the tests.
+"""
 
 from __future__ import annotations
 
