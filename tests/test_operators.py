@@ -168,6 +168,7 @@ def test_violation_map_holds_exactly_the_failures(spark):
 
 
 def test_finders(spark):
+    # Made-up phone numbers for the test.
     df = spark.createDataFrame([(1, "13800000000"), (2, "1380"), (3, None), (4, "")], "id long, p string")
     assert ids(q.find_bad_length(df, "p", 11, 11)) == [2, 4]
     assert [(r.id, r.p) for r in q.find_missing(df, "p").orderBy("id").collect()] == [(3, "null"), (4, "null")]
