@@ -37,3 +37,13 @@ def test_hot_car_lag_runs_in_many_tasks(spark):
 def test_hot_car_lag_in_one_window_uses_one_task(spark):
     out = lag_difference(skewed(spark), ["car"], ["ts", "id"], [("temp", "d", 1)])
     assert hot_tasks(out) == 1
+
+
+def test_uniqueness_check_uses_no_window(spark):
+    from steward.operators import quality as q
+
+    df = skewed(spark).withColumn("id", F.lit(1))
+    rules = q.QualityRules(columns=[q.ColumnRule("id", unique=True)])
+    plan = q.failing_rows(df, rules)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "partial_min" in plan
+    assert q.violation_counts(df, rules).first().failures == df.count() - 1
