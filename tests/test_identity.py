@@ -39,7 +39,7 @@ def brute_force(folder: str) -> dict[str, tuple[str, int, int]]:
     return {p: out[p] for p in plates}
 
 
-def test_clusters_match_union_find(spark, small_dir, odd_dir):
-    for folder in (small_dir, odd_dir):
+def test_clusters_match_union_find(spark, small_dir, odd_dir, mid_dir):
+    for folder in (small_dir, odd_dir, mid_dir):
         got = {r.plate: (r.cluster_plate, r.plates, r.vins) for r in car_identity_clusters(spark, folder).collect()}
         assert got == brute_force(folder)

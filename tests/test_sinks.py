@@ -88,3 +88,12 @@ def test_shards_and_declared_columns(spark, target_rows):
     out = select_declared(target_rows, ["v", ("phone", "string"), "id"])
     assert out.dtypes == [("v", "string"), ("phone", "string"), ("id", "bigint")]
     assert select_declared(target_rows, []).columns == target_rows.columns
+
+
+def test_document_round_trip_keeps_every_value(spark, odd_dir):
+    from steward.plans.load_jobs import coaches_document_roundtrip
+
+    back = coaches_document_roundtrip(spark, odd_dir)
+    src = spark.read.parquet(f"{odd_dir}/coaches.parquet").select(*back.columns)
+    assert [f.dataType.simpleString() for f in back.schema] == [f.dataType.simpleString() for f in src.schema]
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
