@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steward.functions import datetime as dtf
-from steward.functions import idcard, masking, numerals, text
+from steward.functions import masking, numerals, text
 from steward.operators.cleaning import CleanRule, clean
 from steward.operators.masking import MaskRule, mask
 from steward.sources.readers import read_table

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steward.columns import utc_date
-from steward.functions import idcard, masking, text
+from steward.functions import idcard, text
 from steward.operators import relational as rel
 from steward.operators.cleaning import apply_columns
 from steward.operators.conform import Contract, StandardRule, TargetColumn, conform_to_target, enforce_domains, \
@@ -18,7 +18,7 @@ from steward.operators.ranking import dedup_by_date, dedup_by_length, dedup_by_n
     with_row_id
 from steward.plans import governance as gov
 from steward.session import fresh_path
-from steward.sources.readers import read_table, table_path
+from steward.sources.readers import read_table
 from steward.sources.sinks import Target, audit_frame, read_target, write_overwrite, write_upsert
 
 # ---------------------------------------------------------------- the sample integration job
