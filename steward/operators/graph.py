@@ -1,9 +1,11 @@
-"""Connected components of a bipartite link table, by min-label propagation.
+"""Connected components of a link table, by randomised contraction.
 
-Each round is two joins and two aggregations on Spark; only the number of labels
-that changed comes back to the driver. Labels are checkpointed to the shared folder
-every round, so the plan stays short and a lost executor recomputes one round, not
-the whole history.
+In each round every node moves to the neighbour (or itself) with the least hash under
+the round's seed, and links between nodes that moved together disappear. A round removes
+a constant share of the nodes on average whatever the shape of the graph, so the rounds
+grow with the logarithm of the number of nodes, also for long chains. Links and labels
+stay in Spark and are checkpointed to the shared folder every round, so a lost executor
+recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -14,30 +16,53 @@ from pyspark.sql import functions as F
 from steward.session import shared_dir
 
 
-def bipartite_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Label every left node (and every right node) with the smallest left node of its component.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node that its links reach.
+
+    ``links`` has columns ``left`` and ``right`` of one orderable type. Links with a NULL
+    end and links from a node to itself are ignored; repeated links count once. Returns
+    ``(node, component)`` with one row per node that has a link to another node.
+    """
+    shared_dir(links.sparkSession)
+    ends = links.select("left", "right").where(F.col("left") != F.col("right"))
+    edges = ends.union(ends.select("right", "left")).distinct().checkpoint()
+    moves: list[DataFrame] = []
+    while not edges.isEmpty():
+        seed = F.lit(len(moves))
+        ranked = {side: F.struct(F.xxhash64(F.col(side), seed).alias("rank"), F.col(side).alias("node"))
+                  for side in ("left", "right")}
+        move = (edges.groupBy("left").agg(F.min(ranked["right"]).alias("least"))
+                .select(F.col("left").alias("node"), F.least("least", ranked["left"])["node"].alias("target"))
+                .checkpoint())
+        moves.append(move)
+        edges = (edges.join(move.select(F.col("node").alias("left"), F.col("target").alias("to_left")), "left")
+                 .join(move.select(F.col("node").alias("right"), F.col("target").alias("to_right")), "right")
+                 .where(F.col("to_left") != F.col("to_right"))
+                 .select(F.col("to_left").alias("left"), F.col("to_right").alias("right"))
+                 .distinct().checkpoint())
+    if not moves:
+        return ends.select(F.col("left").alias("node"), F.col("left").alias("component")).limit(0)
+    labels = moves[0]
+    for move in moves[1:]:
+        step = move.select(F.col("node").alias("target"), F.col("target").alias("next"))
+        labels = labels.join(step, "target", "left").select("node", F.coalesce("next", "target").alias("target"))
+    least = labels.groupBy("target").agg(F.min("node").alias("component"))
+    return labels.join(least, "target").select("node", "component").checkpoint()
+
+
+def bipartite_components(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Label every left node (and every linked right node) with the smallest left node of its component.
 
     ``links`` has columns ``left`` and ``right`` (one row per link, NULL-free);
     ``nodes`` has column ``left`` and lists every left node, linked or not. Returns
-    ``(left_labels[left, label], right_labels[right, label])``. Runs until no label
-    changes; the number of rounds is about the diameter of the largest component.
+    ``(left_labels[left, label], right_labels[right, label])``.
     """
-    spark = links.sparkSession
-    shared_dir(spark)
-    links = links.select("left", "right").distinct().checkpoint()
-    labels = nodes.select("left").distinct().select("left", F.col("left").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = (links.join(labels, "left").groupBy("right").agg(F.min("label").alias("label")))
-        pulled = links.join(right_labels, "right").groupBy("left").agg(F.min("label").alias("pulled"))
-        new = (labels.join(pulled, "left", "left")
-               .select("left", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.col("pulled") < F.col("label")).alias("changed")))
-        new = new.checkpoint()
-        changed = new.where("changed").count()
-        labels = new.select("left", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    right_labels = links.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-    return labels, right_labels
+    def node(side: int, value: str):
+        return F.struct(F.lit(side).alias("side"), F.col(value).alias("value"))
+
+    labels = connected_components(links.select(node(0, "left").alias("left"), node(1, "right").alias("right")))
+    labels = labels.select("node.side", "node.value", F.col("component.value").alias("label"))
+    left = labels.where("side = 0").select(F.col("value").alias("left"), "label")
+    right = labels.where("side = 1").select(F.col("value").alias("right"), "label")
+    return (nodes.select("left").distinct().join(left, "left", "left")
+            .select("left", F.coalesce("label", "left").alias("label"))), right
