@@ -1,11 +1,12 @@
 """Connected components of a link table, by randomised contraction.
 
-In each round every node moves to the neighbour (or itself) with the least hash under
-the round's seed, and links between nodes that moved together disappear. A round removes
-a constant share of the nodes on average whatever the shape of the graph, so the rounds
-grow with the logarithm of the number of nodes, also for long chains. Links and labels
-stay in Spark and are checkpointed to the shared folder every round, so a lost executor
-recomputes one round, not the whole history.
+In each round every node moves to its first neighbour (or itself), and links between nodes
+that moved together disappear. First means smallest in even rounds, which settles groups
+round a common smallest node at once, and least by the round's hash in odd ones. Those
+remove a constant share of the nodes on average whatever the shape of the graph, so the
+rounds grow with the logarithm of the number of nodes, also for long chains. Links and labels
+stay in Spark and are written to the shared folder every round, so a lost executor
+recomputes one round, not the whole history; only the result stays there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steward.session import shared_dir
+from steward.session import fresh_path, scratch, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,31 +24,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     end and links from a node to itself are ignored; repeated links count once. Returns
     ``(node, component)`` with one row per node that has a link to another node.
     """
-    shared_dir(links.sparkSession)
+    spark = links.sparkSession
     ends = links.select("left", "right").where(F.col("left") != F.col("right"))
-    edges = ends.union(ends.select("right", "left")).distinct().checkpoint()
-    moves: list[DataFrame] = []
-    while not edges.isEmpty():
-        seed = F.lit(len(moves))
-        ranked = {side: F.struct(F.xxhash64(F.col(side), seed).alias("rank"), F.col(side).alias("node"))
-                  for side in ("left", "right")}
-        move = (edges.groupBy("left").agg(F.min(ranked["right"]).alias("least"))
-                .select(F.col("left").alias("node"), F.least("least", ranked["left"])["node"].alias("target"))
-                .checkpoint())
-        moves.append(move)
-        edges = (edges.join(move.select(F.col("node").alias("left"), F.col("target").alias("to_left")), "left")
-                 .join(move.select(F.col("node").alias("right"), F.col("target").alias("to_right")), "right")
-                 .where(F.col("to_left") != F.col("to_right"))
-                 .select(F.col("to_left").alias("left"), F.col("to_right").alias("right"))
-                 .distinct().checkpoint())
-    if not moves:
-        return ends.select(F.col("left").alias("node"), F.col("left").alias("component")).limit(0)
-    labels = moves[0]
-    for move in moves[1:]:
-        step = move.select(F.col("node").alias("target"), F.col("target").alias("next"))
-        labels = labels.join(step, "target", "left").select("node", F.coalesce("next", "target").alias("target"))
-    least = labels.groupBy("target").agg(F.min("node").alias("component"))
-    return labels.join(least, "target").select("node", "component").checkpoint()
+    with scratch(spark, "contraction") as keep:
+        edges = keep(ends.union(ends.select("right", "left")).distinct())
+        moves: list[DataFrame] = []
+        while not edges.isEmpty():
+            turn = len(moves)
+            ranked = {side: F.struct((F.xxhash64(side, F.lit(turn)) if turn % 2 else F.lit(0)).alias("rank"),
+                                     F.col(side).alias("node")) for side in ("left", "right")}
+            move = keep(edges.groupBy("left").agg(F.min(ranked["right"]).alias("least"))
+                        .select(F.col("left").alias("node"), F.least("least", ranked["left"])["node"].alias("target")))
+            moves.append(move)
+            edges = keep(edges.join(move.select(F.col("node").alias("left"), F.col("target").alias("to_left")), "left")
+                         .join(move.select(F.col("node").alias("right"), F.col("target").alias("to_right")), "right")
+                         .where(F.col("to_left") != F.col("to_right"))
+                         .select(F.col("to_left").alias("left"), F.col("to_right").alias("right")).distinct())
+        if not moves:
+            return spark.createDataFrame([], edges.select(F.col("left").alias("node"), F.col("left").alias("component")).schema)
+        labels = moves[0]
+        for move in moves[1:]:
+            step = move.select(F.col("node").alias("target"), F.col("target").alias("next"))
+            labels = labels.join(step, "target", "left").select("node", F.coalesce("next", "target").alias("target"))
+        labels = keep(labels)
+        least = labels.groupBy("target").agg(F.min("node").alias("component"))
+        return settle(labels.join(least, "target").select("node", "component"), fresh_path(spark, "components"))
 
 
 def bipartite_components(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,10 +7,13 @@ saved models) write under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +39,20 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one table of one run."""
     return f"{shared_dir(spark)}/steward/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def settle(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it back: later plans start from the files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that settles tables in a new folder of their own, which goes when the block ends."""
+    root, number = fresh_path(spark, name), itertools.count()
+    try:
+        yield lambda df: settle(df, f"{root}/{next(number)}")
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
