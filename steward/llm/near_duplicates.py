@@ -187,7 +187,9 @@ def group_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, perc
               .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
               .join(pairs, ["left", "right"], "left_anti"))
     more = _confirmed(across, docs, firsts, words_each, percent)
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
-    return (members.join(found.withColumnRenamed("node", "first"), "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
+    ends = placed.select("doc_id", "component").distinct()
+    joined = connected_components(more.join(ends.toDF("left", "a"), "left").join(ends.toDF("right", "b"), "right")
+                                  .select(F.col("a").alias("left"), F.col("b").alias("right")))
+    return (members.join(found.toDF("first", "near"), "first", "left")
+            .withColumn("near", F.coalesce("near", "first")).join(joined.toDF("near", "nearest"), "near", "left")
+            .select("doc_id", "n_shingles", F.coalesce("nearest", "near").alias("component_id")))

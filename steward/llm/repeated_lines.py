@@ -5,7 +5,9 @@ are similar enough must share one of their few rarest words. Pairs that share on
 length and on the shared word's positions before their sets are compared. A line goes if an
 earlier one (by document id, then line number) is similar.
 
-Lines with equal sets are joined once, however often they occur. Rarity comes from word counts over
+Lines with equal sets are joined once, however often they occur. Each is first compared with the
+earliest line that shares one of its rare words, which settles most of a group of near-copies
+without pairing its members; only lines not yet found similar meet the others. Rarity comes from word counts over
 all documents, kept per hash bucket, which bounds the table whatever the vocabulary; the order
 decides only how many pairs are tried, not which are found.
 """
@@ -24,6 +26,8 @@ SIMILARITY_PERCENT = 80
 BUCKET_BITS = 14
 #: Bits of the hash that a word's key keeps below its rarity.
 HASH_BITS = 57
+#: More lines than a document can have.
+LINES = 1 << 31
 
 
 def _bucket(hash_: Column) -> Column:
@@ -45,9 +49,24 @@ def _lines(docs: DataFrame, rarity: Column) -> DataFrame:
     return lines.select("doc_id", "line", F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), key)).alias("words"))
 
 
+def _lines_each() -> Column:
+    return F.lit(LINES).cast("decimal(10,0)")
+
+
 def _place(doc_id: str | Column, line: str | Column) -> Column:
     """Where a line stands among all lines, as one number."""
-    return F.col(doc_id).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col(line)
+    return F.col(doc_id).cast("decimal(20,0)") * _lines_each() + F.col(line)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
+    """Those ``first`` of some pairs ``(first, earlier)`` whose lines' whole sets are similar to an earlier one's."""
+    places = pairs.select(F.explode(F.array("first", "earlier")).alias("place")).distinct()
+    homes = places.select(F.floor(F.col("place") / _lines_each()).cast("long").alias("doc_id")).distinct()
+    full = (_lines(docs.join(homes, "doc_id", "left_semi"), rarity).select(_place("doc_id", "line").alias("place"), "words")
+            .join(places, "place").checkpoint())
+    common = F.size(F.array_intersect("a", "b"))
+    return (pairs.join(full.toDF("first", "a"), "first").join(full.toDF("earlier", "b"), "earlier")
+            .where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select("first").distinct().checkpoint())
 
 
 def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -66,29 +85,22 @@ def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
              .checkpoint().where(F.col("n") >= MIN_WORDS))
     sets = lines.groupBy("set", "n", "rare").agg(F.min("place").alias("first")).checkpoint()
 
-    words = sets.select("set", "n", F.posexplode("rare").alias("at", "word"))
-    a, b = (words.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "n", "at")]) for side in "ab")
-    both = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    longer = (F.col("n_a") > F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("set_a") > F.col("set_b"))
-    pairs = (a.join(b, "word").where(longer & (100 * F.col("n_b") >= percent * F.col("n_a"))
-                                     & ((100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))))
-             .select("set_a", "n_a", "set_b", "n_b").distinct().checkpoint())
-
-    ends = pairs.select("set_a", "n_a").union(pairs.select("set_b", "n_b")).toDF("set", "n").distinct()
-    tried = sets.join(ends, ["set", "n"], "left_semi").select("set", "n", "first").checkpoint()
-    homes = tried.select((F.col("first") / F.lit(1 << 31).cast("decimal(10,0)")).alias("home")).select(F.floor("home").cast("long").alias("doc_id")).distinct()
-    full = (_lines(docs.join(homes, "doc_id", "left_semi"), rarity).withColumn("first", _place("doc_id", "line"))
-            .join(tried, "first").select("set", "n", "first", "words").checkpoint())
-    left, right = (full.select(*[F.col(c).alias(f"{c}_{side}") for c in full.columns]) for side in "ab")
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    matches = (pairs.join(left, ["set_a", "n_a"]).join(right, ["set_b", "n_b"])
-               .where((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))))
-    earlier = (matches.select(F.col("set_a").alias("set"), F.col("n_a").alias("n"), F.col("first_b").alias("other"))
-               .union(matches.select("set_b", "n_b", "first_a")).groupBy("set", "n").agg(F.min("other").alias("other")))
-    limits = sets.join(earlier, ["set", "n"], "left").select("set", "n", F.least("first", F.coalesce("other", "first")).alias("first"))
-    later = lines.join(limits, ["set", "n"]).where("place > first").select("place")
-    home = F.floor(F.col("place") / F.lit(1 << 31).cast("decimal(10,0)"))
-    return (later.select(home.cast("long").alias("doc_id"), (F.col("place") - home * F.lit(1 << 31)).cast("int").alias("line"))
+    words = sets.select("first", "n", F.posexplode("rare").alias("at", "word"))
+    leaders = words.groupBy("word").agg(F.min("first").alias("earlier"), F.max("first").alias("last")).where("earlier < last")
+    led = words.join(leaders, "word").where("earlier < first").select("first", "earlier").distinct().checkpoint()
+    settled = _similar(led, docs, rarity, percent)
+
+    a = sets.join(settled, "first", "left_anti").select("first", "n", F.posexplode("rare").alias("at", "word"))
+    b = words.select("word", F.col("first").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("by"))
+    both = F.least("at", "by") + F.least(F.col("n") - F.col("at"), F.col("m") - F.col("by"))
+    close = ((100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & ((100 + percent) * both >= percent * (F.col("n") + F.col("m"))))
+    others = a.join(b, "word").where((F.col("earlier") < F.col("first")) & close).select("first", "earlier").distinct()
+    more = _similar(others.join(led, ["first", "earlier"], "left_anti").checkpoint(), docs, rarity, percent)
+
+    copies = lines.join(sets.select("set", "n", "first"), ["set", "n"]).where("place > first").select("place")
+    home = F.floor(F.col("place") / _lines_each())
+    return (copies.union(settled).union(more)
+            .select(home.cast("long").alias("doc_id"), (F.col("place") - home * _lines_each()).cast("int").alias("line"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,17 +108,19 @@ def _strings(docs: DataFrame) -> DataFrame:
     """Hashes of the strings that start within the documents' ``runs``: ``(doc_id, start, alone, string)``."""
     def run(batches):
         for part in slices(batches, "text", SLICE):
-            for doc_id, text, runs in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                data = np.frombuffer(text.encode(), np.uint8)
-                made = []
-                for r in runs:
-                    made.append(_pieces(data[r["first"]:r["last"] + LENGTH])[1])
-                counts = np.array([len(m) for m in made])
-                firsts = np.array([r["first"] for r in runs])
-                starts = np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": np.full(len(starts), doc_id), "start": starts,
-                    "alone": np.repeat([r["alone"] for r in runs], counts), "string": np.concatenate(made).view(np.int64)})
+            data, _, begins = _joined(part.column("text"))
+            runs = part.column("runs")
+            own, flat = pc.list_parent_indices(runs), runs.flatten()
+            first, last, alone = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("first", "last", "alone"))
+            sizes = last - first + LENGTH  # of the bytes that a run's strings cover
+            upto = np.cumsum(sizes)
+            within = np.arange(upto[-1]) - np.repeat(upto - sizes, sizes)
+            bytes_ = data[np.repeat(begins[own.to_numpy()] + first, sizes) + within]
+            strings = within[:len(bytes_) - LENGTH + 1] <= np.repeat(last - first, sizes)[:len(bytes_) - LENGTH + 1]
+            run_of = np.repeat(np.arange(len(first)), last - first + 1)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id").take(own).take(pa.array(run_of)), "start": (np.repeat(first, sizes) + within)[:len(strings)][strings],
+                "alone": alone[run_of], "string": _pieces(bytes_)[1][strings].view(np.int64)})
 
     return docs.mapInArrow(run, "doc_id long, start long, alone boolean, string long")
 
@@ -135,7 +138,7 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
 
     unsure = (known.where("runs > 1 and doc_id = home").groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "last", (F.col("times") == 1).alias("alone"))).alias("runs")))
-    strings = _strings(docs.select("doc_id", "text").join(unsure, "doc_id").select("doc_id", "text", "runs")).checkpoint()
+    strings = _strings(docs.select("doc_id", "text").join(unsure, "doc_id").select("doc_id", "text", "runs"))
     twice = strings.groupBy("string").count().where("count > 1")
     single = strings.where("alone").join(twice, "string").select("doc_id", F.col("start"), (F.col("start") + LENGTH).alias("end"))
     return whole.union(single)
