@@ -6,8 +6,8 @@ registers that agree propose pairs, and the share of equal registers, corrected
 agree by chance, drops most false ones. The rest are decided on the full sets.
 
 Documents with equal sets are one class from the start, so copies never meet in pairs. Within a
-band's group every member is compared with the first one; further pairs are needed only between
-members that are still in different components. No group is ever expanded into all its pairs,
+band's group every member is compared with one leader, chosen anew in each band; further pairs are
+needed only between members that are still in different components. No group is ever expanded into all its pairs,
 and yet no proposed link between components is left out.
 """
 
@@ -172,9 +172,11 @@ def group_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, perc
                .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")).checkpoint())
     firsts = signatures.join(members.where("first = doc_id and n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")
     bands = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    groups = bands.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
+    pick = F.struct(F.xxhash64("doc_id", "band").alias("rank"), F.col("doc_id").alias("leader"))  # another one in each band
+    groups = bands.groupBy("band", "key").agg(F.min(pick)["leader"].alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
     banded = bands.join(groups.select("band", "key", "leader"), ["band", "key"]).checkpoint()
-    pairs = banded.where("leader < doc_id").select(F.col("leader").alias("left"), F.col("doc_id").alias("right")).distinct()
+    pairs = (banded.where("leader != doc_id")
+             .select(F.least("leader", "doc_id").alias("left"), F.greatest("leader", "doc_id").alias("right")).distinct())
     links = _confirmed(pairs, docs, firsts, words_each, percent)
     found = connected_components(links)
 

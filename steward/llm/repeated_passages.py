@@ -131,9 +131,10 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     path = fresh_path(spark, "anchors")
     _find_anchors(docs).write.parquet(path)
     found = spark.read.parquet(path)
-    runs = found.groupBy("seed", "run").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("home"))
-    seeds = runs.groupBy("seed").agg(F.sum("times").alias("in_all"), F.count(F.lit(1)).alias("runs")).where("in_all > 1")
-    known = found.join(runs.join(seeds, "seed"), ["seed", "run"]).select("doc_id", "first", "last", "times", "home", "runs").checkpoint()
+    shared = found.join(found.groupBy("seed").count().where("count > 1"), "seed", "left_semi")
+    runs = shared.groupBy("seed", "run").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("home"))
+    seeds = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("runs"))
+    known = shared.join(runs.join(seeds, "seed"), ["seed", "run"]).select("doc_id", "first", "last", "times", "home", "runs").checkpoint()
     whole = known.where("times > 1").select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
 
     unsure = (known.where("runs > 1 and doc_id = home").groupBy("doc_id")
