@@ -96,7 +96,7 @@ def conformed(spark: SparkSession, frame: DataFrame, out: Output) -> DataFrame:
         df = coalesce_sources(frame, out.fields, out.contract)
     else:
         df = conform_to_target(frame, out.mappings, out.contract)
-    required = [c.name for c in out.contract.columns if c.not_null and c.name in df.columns]
+    required = [c.name for c in out.contract.columns if c.not_null]
     df = enforce_not_null(df, required) if required else df
     if out.standards:
         if out.standards_table is None:
