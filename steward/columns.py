@@ -12,6 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Decimal type for numbers in text: 20 digits before the point, 18 after it.
+EXACT = "decimal(38,18)"
+#: A decimal number as people write it, with an optional exponent; no type suffix, no NaN.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -41,11 +45,12 @@ def as_text(c: str | Column) -> Column:
 
 
 def as_double(c: str | Column) -> Column:
-    """Lenient number: text with surrounding whitespace parses, anything else is NULL."""
-    return as_text(c).try_cast("double")
+    """Lenient number: text with surrounding whitespace parses, anything else (NaN, '36.5d') is NULL."""
+    v = as_text(c)
+    return F.when(v.rlike(NUMBER), v.try_cast("double"))
 
 
-def as_decimal(c: str | Column, precision: int = 38, scale: int = 10) -> Column:
+def as_decimal(c: str | Column, precision: int = 38, scale: int = 18) -> Column:
     """Lenient exact number: a sign and a decimal point are allowed, junk is NULL."""
     return as_text(c).try_cast(f"decimal({precision},{scale})")
 

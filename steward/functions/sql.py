@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from steward.functions.datetime import DATE_SHAPE, DATETIME_SHAPE, TIME_SHAPE
-from steward.functions.formats import CASE_FOLDED, FORMATS
+from steward.functions.datetime import LAYOUTS, LIMITS
+from steward.functions.formats import CASE_FOLDED, EXTENSIONS, PATTERNS
 from steward.functions.idcard import CHECK_CHARACTERS, CHECK_WEIGHTS, ID18_SHAPE
 from steward.functions.masking import ID_MASK_SHAPES
 from steward.functions.numerals import (ARABIC_DIGITS, EVERYDAY_DIGITS, EVERYDAY_UNITS, FINANCIAL_DIGITS,
@@ -90,22 +90,47 @@ def _radix_guard() -> str:
 
 
 def _rescale() -> str:
-    value = "try_cast(trim(v) AS DECIMAL(30, 8)) / CAST(divisor AS DECIMAL(20, 8))"
+    value = "try_cast(trim(v) AS DECIMAL(38, 18)) / CAST(divisor AS DECIMAL(20, 8))"
     cases = " ".join(f"WHEN {p} THEN CAST(CAST(round({value}, {p}) AS DECIMAL(38, {p})) AS STRING)" for p in range(7))
     return (f"CASE WHEN divisor = 0 THEN raise_error('divisor must not be zero') "
             f"ELSE CASE places {cases} ELSE raise_error('places must be between 0 and 6') END END")
 
 
 def _formats() -> str:
-    cases = " ".join(
-        f"WHEN {_lit(name)} THEN coalesce({'lower(trim(v))' if name in CASE_FOLDED else 'trim(v)'} RLIKE {_lit(rx)}, false)"
-        for name, rx in FORMATS.items())
+    tests = {name: _whole("v", pattern) for name, pattern in PATTERNS.items()}
+    for name, extensions in EXTENSIONS.items():
+        value = "lower(v)" if name in CASE_FOLDED else "v"
+        tests[name] = f"contains(v, '.') AND substring_index({value}, '.', -1) IN ({', '.join(map(_lit, extensions))})"
+    tests |= {kind: _time_text(kind) for kind in LAYOUTS} | {"email": _email(), "landline": _landline()}
+    cases = " ".join(f"WHEN {_lit(name)} THEN coalesce({test}, false)" for name, test in tests.items())
     return (f"CASE name WHEN 'blank' THEN (trim(v) IS NULL OR trim(v) = '') {cases} "
             f"ELSE raise_error(concat('unknown format ', name)) END")
 
 
-def _shape(shape: str) -> str:
-    return f"trim(v) RLIKE {_lit(shape)}"
+def _whole(value: str, pattern: str) -> str:
+    return f"{value} RLIKE {_lit(rf'\A(?:{pattern})\z')}"
+
+
+def _time_text(kind: str) -> str:
+    digits = f"regexp_replace(v, {_lit(r'\D')}, '')"
+    parts = [f"try_cast(substr({digits}, {-2 * i}, 2) AS INT) BETWEEN {least} AND {most}"
+             for i, (least, most) in enumerate(LIMITS[kind], 1)]
+    return f"({' AND '.join([_whole('v', LAYOUTS[kind]), *parts])})"
+
+
+def _email() -> str:
+    name, host = "get(split(v, '@'), 0)", "get(split(v, '@'), 1)"
+    suffix = f"substring_index({host}, '.', -1)"
+    return (f"size(split(v, '@')) = 2 AND {_whole(name, '[a-z0-9_.-]+')} AND {_whole(host, '[a-z0-9.-]+')} "
+            f"AND char_length({host}) > char_length({suffix}) + 1 AND {_whole(suffix, '[a-z]{2,6}')}")
+
+
+def _landline() -> str:
+    area = _whole("split(v, '-')[0]", r"0\d{2,3}")
+    rest = f"CASE WHEN {area} THEN slice(split(v, '-'), 2, 3) ELSE split(v, '-') END"
+    number, extension = f"get({rest}, 0)", f"get({rest}, 1)"
+    return (f"size({rest}) <= 2 AND {_whole(number, r'\d{7,8}')} AND {number} >= '2' "
+            f"AND ({extension} IS NULL OR {_whole(extension, r'\d{1,4}')})")
 
 
 def _delete_at_marker() -> str:
@@ -182,13 +207,13 @@ FUNCTIONS: dict[str, tuple[str, str, str]] = {
                       f"CASE WHEN {_radix_guard()} THEN upper(conv(trim(v), from_base, to_base)) END"),
     "normalize_delimiter": ("v STRING, regex STRING", "STRING", _normalize_delimiter()),
     "reformat_date": ("v STRING, source_pattern STRING, target_pattern STRING", "STRING",
-                      f"CASE WHEN {_shape(DATE_SHAPE)} THEN date_format(try_to_timestamp(v, source_pattern), "
+                      f"CASE WHEN {_time_text('date')} THEN date_format(try_to_timestamp(v, source_pattern), "
                       f"target_pattern) END"),
     "reformat_time": ("v STRING, source_pattern STRING, target_pattern STRING", "STRING",
-                      f"CASE WHEN {_shape(TIME_SHAPE)} THEN date_format(try_to_timestamp(v, source_pattern), "
+                      f"CASE WHEN {_time_text('time')} THEN date_format(try_to_timestamp(v, source_pattern), "
                       f"target_pattern) END"),
     "reformat_datetime": ("v STRING, source_pattern STRING, target_pattern STRING", "STRING",
-                          f"CASE WHEN {_shape(DATETIME_SHAPE)} THEN date_format(try_to_timestamp(v, source_pattern), "
+                          f"CASE WHEN {_time_text('datetime')} THEN date_format(try_to_timestamp(v, source_pattern), "
                           f"target_pattern) END"),
     "upgrade_national_id": ("v STRING", "STRING", _id_body()),
     "numerals_to_chinese": ("v STRING, mode INT", "STRING",

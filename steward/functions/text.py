@@ -222,7 +222,7 @@ def rescale(c, divisor, places: int) -> Column:
     """Divide an exact decimal and round half up to ``places``, as text with that many decimals.
 
     Values with a sign or a decimal point are accepted; text that is not a number is
-    NULL. Up to six places are exact.
+    NULL. The value is rounded once; the quotient is exact to 10 places at least.
     """
     from decimal import Decimal
 
@@ -231,8 +231,7 @@ def rescale(c, divisor, places: int) -> Column:
         raise ValueError("divisor must not be zero")
     if not 0 <= places <= 6:
         raise ValueError("places must be between 0 and 6")
-    value = as_decimal(c, 30, 8)
-    quotient = value / F.lit(d).cast("decimal(20,8)")
+    quotient = as_decimal(c) / F.lit(d)
     return F.round(quotient, places).cast(f"decimal(38,{places})").cast("string")
 
 

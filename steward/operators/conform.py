@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from steward.columns import as_text, col, require_columns
+from steward.columns import EXACT, as_text, col, require_columns
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ _INTEGRAL = {"int", "bigint", "smallint"}
 def lenient_cast(c: Column, source_type: DataType, target: str) -> Column:
     """Cast that never fails: unparsable text is NULL.
 
-    Text to an integer goes through an exact decimal, so '12.7' becomes 12; decimals
-    round half up to the target scale; nested values become JSON text.
+    Text to an integer goes through an exact decimal, so '12.7' becomes 12; text to a decimal
+    is rounded half up once, to the target scale; nested values become JSON text.
     """
     if target == "string":
         if isinstance(source_type, (StructType, ArrayType, MapType)):
@@ -76,7 +76,7 @@ def lenient_cast(c: Column, source_type: DataType, target: str) -> Column:
         return c.cast("string")
     if target in _INTEGRAL or target.startswith("decimal"):
         if isinstance(source_type, StringType):
-            return c.try_cast("decimal(38,10)").try_cast(target)
+            return (c.try_cast(EXACT) if target in _INTEGRAL else c).try_cast(target)
         return c.try_cast(target)
     return c.try_cast(target)
 
@@ -98,7 +98,7 @@ def conform_to_target(df: DataFrame, mappings: Sequence[tuple[str, str]], contra
 
 
 def coalesce_sources(df: DataFrame, fields: Sequence[tuple[str, Sequence[str]]], contract: Contract) -> DataFrame:
-    """Each target column takes the first non-NULL of up to three ranked source columns.
+    """Each target column takes the first non-NULL of its ranked source columns.
 
     An empty string counts as a value. Sources of different types are compared as
     text. A field with no present source is left out. The result is cast to the
@@ -106,7 +106,7 @@ def coalesce_sources(df: DataFrame, fields: Sequence[tuple[str, Sequence[str]]],
     """
     exprs = []
     for target, sources in fields:
-        present = [s for s in sources[:3] if s and s in df.columns]
+        present = [s for s in sources if s and s in df.columns]
         if not present:
             continue
         types = {df.schema[s].dataType for s in present}
@@ -142,9 +142,14 @@ def enforce_domains(df: DataFrame, rules: Sequence[StandardRule], standards: Dat
     ``standards`` has one row per (standard, code) and a not-null flag. NULL passes a
     standard unless it is not-null. Each rule is a null-safe left-semi join against the
     standard's distinct codes (plus a NULL code when NULL is allowed), so a standard of
-    any size works: Spark broadcasts a small code list and shuffles a large one.
+    any size works: Spark broadcasts a small code list and shuffles a large one. A rule whose
+    standard has no row raises, so that a mistyped name doesn't drop every row.
     """
     require_columns(df, [r.column for r in rules])
+    wanted = {r.standard for r in rules}
+    known = standards.where(col(name_col).isin(list(wanted))).select(col(name_col)).distinct().collect()
+    if missing := wanted - {row[0] for row in known}:
+        raise ValueError(f"unknown data standard(s) {sorted(missing)}")
     for r in rules:
         listed = standards.where(col(name_col) == F.lit(r.standard))
         codes = listed.select(col(code_col).cast("string").alias("__code")).distinct()

@@ -15,7 +15,7 @@ from steward.operators.relational import JoinSpec, integrate, qualified
 
 @dataclass(frozen=True)
 class MasterField:
-    """A master column and its ranked sources as ``alias^column`` names (up to three)."""
+    """A master column and its ranked sources as ``alias^column`` names."""
 
     name: str
     sources: Sequence[str]
@@ -28,7 +28,7 @@ def pick_sources(df: DataFrame, fields: Sequence[MasterField]) -> DataFrame:
     """
     out = []
     for f in fields:
-        present = [s for s in f.sources[:3] if s]
+        present = [s for s in f.sources if s]
         if not present:
             out.append(F.lit(None).cast("string").alias(f.name))
             continue
@@ -46,7 +46,8 @@ def build_master(main: DataFrame, main_alias: str, rights: Sequence[JoinSpec], f
     When the master key is the main table's join key for every right table, each
     input is first cut to one row per key (a partial top-1 before any shuffle), so a
     key repeated on several sides never multiplies into all its combinations; the
-    survivor is still one whole combination of that key.
+    survivor is still one whole combination of that key. Otherwise one combination per
+    whole key is kept, whether or not the key's columns are master fields.
     """
     require_columns(main, [r.left_field for r in rights])
     join_keys = {r.left_field for r in rights}
@@ -56,12 +57,10 @@ def build_master(main: DataFrame, main_alias: str, rights: Sequence[JoinSpec], f
         rights = [JoinSpec(keep_first(r.frame, [r.right_field], [col(c) for c in r.frame.columns[:1]]),
                            r.alias, r.left_field, r.right_field) for r in rights]
     joined = integrate(main, main_alias, rights)
-    picked_keys = [qualified(main_alias, k) for k in keys]
-    master = pick_sources(joined, fields)
-    if single_key:
-        return master
-    key_names = [f.name for f in fields if f.sources and f.sources[0] in picked_keys]
-    return dedup_master(master, key_names or [fields[0].name], [col(c) for c in master.columns])
+    if not single_key:
+        named = joined.select("*", *[col(qualified(main_alias, k)).alias(k) for k in keys])
+        joined = dedup_master(named, keys, [col(c) for c in joined.columns])
+    return pick_sources(joined, fields)
 
 
 def dedup_master(df: DataFrame, keys: Sequence[str], tie_break: Sequence[Column]) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,7 +133,11 @@ def lag_difference(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
     carried = summary.select(
         *partition_by, piece,
         *[F.lag(F.col(f"__last_{i}")).over(w_summary).alias(f"__carry_{i}") for i in range(len(columns))])
-    joined = inner.join(carried, on=[*partition_by, piece], how="left")
+    names = [*partition_by, piece]
+    carried = carried.select(*[col(n).alias(f"__key_{i}") for i, n in enumerate(names)],
+                             *[f"__carry_{i}" for i in range(len(columns))])
+    same = reduce(and_, [col(n).eqNullSafe(F.col(f"__key_{i}")) for i, n in enumerate(names)])  # NULL is a group too
+    joined = inner.join(carried, same, "left")
     outs = []
     for i, (_, new, scale) in enumerate(columns):
         prev = F.when(F.col(first_flag), F.col(f"__carry_{i}")).otherwise(F.col(f"__prev_{i}"))

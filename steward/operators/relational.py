@@ -146,7 +146,7 @@ def bin_ranges(df: DataFrame, column: str, ranges: Sequence[tuple[float, float,
     require_columns(df, [column])
     if not ranges:
         raise ValueError("no ranges")
-    x = as_decimal(column, 38, 10)
+    x = as_decimal(column)
     result = F.lit(other).cast("string")
     last = len(ranges) - 1
     for i in range(last, -1, -1):
@@ -345,7 +345,7 @@ def union_mapped(inputs: Sequence[UnionInput]) -> DataFrame:
     """UNION ALL of inputs renamed to common names, combined by name.
 
     Raises unless every input maps to the same set of output names. An output fed by
-    different types in different inputs is text.
+    different types in different inputs has their common type if all are numbers, else it is text.
     """
     if not inputs:
         raise ValueError("no inputs")
@@ -358,6 +358,7 @@ def union_mapped(inputs: Sequence[UnionInput]) -> DataFrame:
         for src, out in u.fields:
             if src and src in u.frame.columns:
                 types[out].add(u.frame.schema[src].dataType)
+    numbers = {n for n, t in types.items() if len(t) > 1 and all(isinstance(x, NumericType) for x in t)}
     chosen = {n: (next(iter(t)) if len(t) == 1 else StringType()) for n, t in types.items()}
     frames = []
     for u in inputs:
@@ -366,7 +367,7 @@ def union_mapped(inputs: Sequence[UnionInput]) -> DataFrame:
         for n in names:
             src = mapping[n]
             value = col(src) if src and src in u.frame.columns else F.lit(None)
-            exprs.append(value.cast(chosen[n]).alias(n))
+            exprs.append((value if n in numbers else value.cast(chosen[n])).alias(n))  # a union widens numbers itself
         frames.append(u.frame.select(*exprs))
     out = frames[0]
     for f in frames[1:]:

@@ -107,10 +107,11 @@ def conformed(spark: SparkSession, frame: DataFrame, out: Output) -> DataFrame:
 
 def load(spark: SparkSession, df: DataFrame, out: Output) -> LoadReport:
     """Load conformed rows by the output's mode; no surviving row fails the load."""
-    if out.mode == "overwrite":
-        if out.standards or any(c.not_null for c in out.contract.columns):
-            require_rows(df, f"load of {out.target.name}")
-        return write_overwrite(spark, df, out.target, keep_definition=out.keep_definition)
+    if out.mode == "overwrite":  # writes nothing if there is no row
+        report = write_overwrite(spark, df, out.target, keep_definition=out.keep_definition)
+        if not report.rows_written and (out.standards or any(c.not_null for c in out.contract.columns)):
+            raise ValueError(f"load of {out.target.name}: no row survives the checks; nothing was written")
+        return report
     require_rows(df, f"load of {out.target.name}")
     if out.mode == "append":
         return write_append(spark, df, out.target)

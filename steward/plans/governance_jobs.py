@@ -12,7 +12,7 @@ from steward.functions import idcard, text
 from steward.operators import relational as rel
 from steward.operators.cleaning import apply_columns
 from steward.operators.conform import Contract, StandardRule, TargetColumn, conform_to_target, enforce_domains, \
-    enforce_not_null
+    enforce_not_null, require_rows
 from steward.operators.masking import MaskRule, mask
 from steward.operators.ranking import dedup_by_date, dedup_by_length, dedup_by_number, keep_first, lag_difference, \
     with_row_id
@@ -112,7 +112,6 @@ def governance_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "filings": gov.Input(lambda s: read_table(s, data_dir, "car_filings")),
         "equipment": gov.Input(lambda s: read_table(s, data_dir, "equipment")),
         "readings": gov.Input(lambda s: read_table(s, data_dir, "equipment_temperature")),
-        "coaches": gov.Input(lambda s: read_table(s, data_dir, "coaches")),
         "schools": gov.Input(lambda s: read_table(s, data_dir, "schools")),
         "integrated": gov.Transform(["cars", "readings"], integrate_car_temperatures),
         "named_cars": gov.Transform(["cars", "schools"], lambda c, s: c.drop("school_name").join(
@@ -158,14 +157,14 @@ def publish_roster_rows(coaches: DataFrame) -> DataFrame:
     return mask(cleaned, [MaskRule("name", "NAME"), MaskRule("id_card", "IDCARD", 1), MaskRule("phone", "PHONE")])
 
 
-def coach_roster_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def coach_roster_publish(spark: SparkSession, data_dir: str, roster: DataFrame | None = None) -> DataFrame:
     """Publish the masked coach roster by upsert on coach_id, as a new table version, and read it back.
 
-    The roster starts empty; the load replaces any roster row whose coach is in the
-    batch. A bad masking rule raises before anything is written.
+    ``roster`` is the roster as it is now, empty if not given; the load replaces any of its
+    rows whose coach is in the batch. A bad masking rule raises before anything is written.
     """
     rows = publish_roster_rows(read_table(spark, data_dir, "coaches"))
-    current = spark.createDataFrame([], rows.schema)
+    current = spark.createDataFrame([], rows.schema) if roster is None else roster
     version = Target(path=fresh_path(spark, "coach_roster"))
     write_upsert(spark, current, rows, ["coach_id"], version)
     return read_target(spark, version)
@@ -521,11 +520,13 @@ FROM equipment_temperature
 
 
 def enforce_car_standards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cars with plate and VIN present whose colour and type codes are allowed by their data standards."""
+    """Cars with plate and VIN present whose colour and type codes are allowed; raises if there is none."""
     cars = read_table(spark, data_dir, "coach_cars", ["id", "car_license", "vin", "plate_color", "car_type"])
     checked = enforce_not_null(cars, ["car_license", "vin"])
-    return enforce_domains(checked, [StandardRule("plate_color", "plate_color"), StandardRule("car_type", "car_type")],
-                           read_table(spark, data_dir, "code_standards"))
+    rules = [StandardRule("plate_color", "plate_color"), StandardRule("car_type", "car_type")]
+    allowed = enforce_domains(checked, rules, read_table(spark, data_dir, "code_standards"))
+    require_rows(allowed, "load of car standards")
+    return allowed
 
 
 ENFORCE_CAR_STANDARDS_SQL = """

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from steward.operators.master import MasterField, build_master
 from steward.operators.relational import JoinSpec
-from steward.session import fresh_path
+from steward.session import fresh_path, shared_dir
 from steward.sources.readers import read_table
-from steward.sources.sinks import LoadReport, Target, audit_frame, read_target, write_append, write_overwrite, \
+from steward.sources.sinks import LoadReport, Target, audit_frame, exists, read_target, write_append, write_overwrite, \
     write_upsert
 
 
@@ -55,7 +55,8 @@ def master_data_job(spark: SparkSession, spec: MasterSpec, target: Target, mode:
     if mode == "upsert":
         if new_version is None:
             raise ValueError("an upsert writes a new table version; give new_version")
-        return write_upsert(spark, read_target(spark, target), records, list(spec.keys), new_version)
+        current = read_target(spark, target) if target.jdbc_url or exists(spark, target) else spark.createDataFrame([], records.schema)
+        return write_upsert(spark, current, records, list(spec.keys), new_version)
     raise ValueError(f"unknown load mode {mode!r}")
 
 
@@ -86,8 +87,13 @@ def car_master_spec(data_dir: str) -> MasterSpec:
 
 def car_master_build(spark: SparkSession, data_dir: str, target: Target | None = None,
                      mode: str = "overwrite") -> DataFrame:
-    """Master car records per plate, loaded to the master table with an audit row, then read back."""
+    """Master car records per plate, loaded to the master table and read back.
+
+    An upsert writes a new version of the table, which is the one returned. Each load adds a row to
+    the audit table ``car_master_audit`` in the shared folder.
+    """
     target = target or Target(path=fresh_path(spark, "car_master"))
-    report = master_data_job(spark, car_master_spec(data_dir), target, mode)
-    audit_frame(spark, [report]).write.mode("append").parquet(fresh_path(spark, "car_master_audit"))
-    return read_target(spark, target)
+    version = Target(path=fresh_path(spark, "car_master")) if mode == "upsert" else None
+    report = master_data_job(spark, car_master_spec(data_dir), target, mode, version)
+    audit_frame(spark, [report]).write.mode("append").parquet(f"{shared_dir(spark)}/steward/car_master_audit")
+    return read_target(spark, version or target)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steward.columns import col, require_columns
+from steward.session import scratch
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -112,6 +113,13 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _rows(spark: SparkSession, target: Target) -> int | None:
+    """Rows of a file target, 0 if there is none yet; None for a relational table, which isn't scanned for it."""
+    if target.jdbc_url is not None:
+        return None
+    return read_target(spark, target).count() if exists(spark, target) else 0
+
+
 def write_overwrite(spark: SparkSession, batch: DataFrame, target: Target,
                     keep_definition: bool = True) -> LoadReport:
     """Truncate and load. An empty batch leaves the target untouched.
@@ -119,31 +127,29 @@ def write_overwrite(spark: SparkSession, batch: DataFrame, target: Target,
     With ``keep_definition`` the batch is cast to the existing target's columns and
     types, so the target keeps its definition.
 
-    The batch is cached while it is checked and written: the emptiness check runs the
-    upstream shuffle stages and the first partition, and the write reuses them
-    instead of computing the batch a second time.
+    The batch is computed once, into a folder of its own under the shared folder, and
+    copied from there. A batch that fails half-way leaves the target as it was.
     """
-    if keep_definition and target.jdbc_url is None and _exists(spark, target):
+    before = _rows(spark, target)
+    if keep_definition and target.jdbc_url is None and exists(spark, target):
         batch = conform_to(batch, read_target(spark, target).schema)
-    batch = batch.persist()
-    try:
-        if batch.isEmpty():
-            return LoadReport(target.name, "overwrite", None, 0, None)
-        observed, written = _observed(batch, "written")
-        _save(observed, target, "overwrite")
-        n = _count(written)
-        return LoadReport(target.name, "overwrite", None, n, n)
-    finally:
-        batch.unpersist()
+    with scratch(spark, "batch") as keep:
+        ready = keep(batch)
+        n = ready.count()
+        if n:
+            _save(ready, target, "overwrite")
+    return LoadReport(target.name, "overwrite", before, n, n or before)
 
 
 def write_append(spark: SparkSession, batch: DataFrame, target: Target) -> LoadReport:
     """Append every batch row to the target."""
-    if target.jdbc_url is None and _exists(spark, target):
+    before = _rows(spark, target)
+    if target.jdbc_url is None and exists(spark, target):
         batch = conform_to(batch, read_target(spark, target).schema)
     batch, written = _observed(batch, "written")
     _save(batch, target, "append")
-    return LoadReport(target.name, "append", None, _count(written), None)
+    n = _count(written)
+    return LoadReport(target.name, "append", before, n, None if before is None else before + n)
 
 
 def upsert_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -243,7 +249,7 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, grain: str = "day
     Rows with a NULL time go to the default (NULL) partition. Readers filtering on the
     partition column read only the matching folders.
 
-    Rows are range-partitioned on (folder, time) before writing. Each task then holds
+    Rows are range-partitioned on (folder, time, hash of the row) before writing. Each task then holds
     a contiguous stretch of time and writes one file for each of the few folders it
     covers, so the number of files stays near the number of tasks plus folders
     whatever the input order, and a busy day is split over several tasks instead of
@@ -252,7 +258,7 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, grain: str = "day
     require_columns(df, [time_col])
     name = partition_col or grain
     (df.withColumn(name, partition_value(time_col, grain))
-       .repartitionByRange(F.col(name), col(time_col))
+       .repartitionByRange(F.col(name), col(time_col), F.xxhash64(*[col(c) for c in df.columns]))
        .write.mode("overwrite").partitionBy(name).format(fmt).save(path))
 
 
@@ -263,7 +269,7 @@ def audit_frame(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame
     return spark.createDataFrame(rows, schema)
 
 
-def _exists(spark: SparkSession, target: Target) -> bool:
+def exists(spark: SparkSession, target: Target) -> bool:
     try:
         read_target(spark, target).schema
         return True
