@@ -2,7 +2,7 @@
 
 A line is the set of its words in lower case. Its words are ordered by rarity, so that lines that
 are similar enough must share one of their few rarest words. Pairs that share one pass filters on
-length and on the shared word's positions before their sets are compared. A line goes if an
+length, on the shared word's positions and on small maps of their words before their sets are compared. A line goes if an
 earlier one (by document id, then line number) is similar.
 
 Lines with equal sets are joined once, however often they occur. Each is first compared with the
@@ -14,10 +14,12 @@ decides only how many pairs are tried, not which are found.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from steward.session import shared_dir
+from steward.session import fresh_path, scratch, settle
 
 SPACES = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 5
@@ -58,15 +60,30 @@ def _place(doc_id: str | Column, line: str | Column) -> Column:
     return F.col(doc_id).cast("decimal(20,0)") * _lines_each() + F.col(line)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _parity(high: int) -> Column:
+    """Half of a map of 128 bits in which each word flips one bit: 64 bits as a long."""
+    return F.expr(f"aggregate(words, 0L, (map, w) -> map ^ if((w & 64) = {64 * high}, shiftleft(1L, cast(w & 63 AS INT)), 0L))")
+
+
+def _may_match(percent: int) -> Column:
+    """Whether lines of ``n`` and ``m`` words may be similar, by their lengths and parity maps.
+
+    A word in only one of two lines flips one bit, so the maps differ in no more bits than the lines in words.
+    """
+    differ = F.bit_count(F.col("low").bitwiseXOR(F.col("low_2"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_2")))
+    return ((100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+            & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m"))))
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Those ``first`` of some pairs ``(first, earlier)`` whose lines' whole sets are similar to an earlier one's."""
-    places = pairs.select(F.explode(F.array("first", "earlier")).alias("place")).distinct()
-    homes = places.select(F.floor(F.col("place") / _lines_each()).cast("long").alias("doc_id")).distinct()
-    full = (_lines(docs.join(homes, "doc_id", "left_semi"), rarity).select(_place("doc_id", "line").alias("place"), "words")
-            .join(places, "place").checkpoint())
+    places = keep(pairs.select(F.explode(F.array("first", "earlier")).alias("place")).distinct())
+    homes = keep(places.select(F.floor(F.col("place") / _lines_each()).cast("long").alias("doc_id")).distinct())
+    full = keep(_lines(docs.join(homes, "doc_id", "left_semi"), rarity).select(_place("doc_id", "line").alias("place"), "words")
+                .join(places, "place"))
     common = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(full.toDF("first", "a"), "first").join(full.toDF("earlier", "b"), "earlier")
-            .where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select("first").distinct().checkpoint())
+    return keep(pairs.join(full.toDF("first", "a"), "first").join(full.toDF("earlier", "b"), "earlier")
+                .where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select("first").distinct())
 
 
 def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -75,33 +92,36 @@ def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     Two lines match if ``percent`` of the distinct words in either are in both. Lines of fewer than
     ``MIN_WORDS`` distinct words never match. Only documents with such lines have a row.
     """
-    shared_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     rarity = _rarity(docs)
     least = F.ceil(F.lit(percent) * F.col("n") / 100)
-    lines = (_lines(docs, rarity)
-             .select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"), "words")
-             .select("place", "set", "n", F.slice("words", F.lit(1), (F.col("n") - least + 1).cast("int")).alias("rare"))
-             .checkpoint().where(F.col("n") >= MIN_WORDS))
-    sets = lines.groupBy("set", "n", "rare").agg(F.min("place").alias("first")).checkpoint()
-
-    words = sets.select("first", "n", F.posexplode("rare").alias("at", "word"))
-    leaders = words.groupBy("word").agg(F.min("first").alias("earlier"), F.max("first").alias("last")).where("earlier < last")
-    led = words.join(leaders, "word").where("earlier < first").select("first", "earlier").distinct().checkpoint()
-    settled = _similar(led, docs, rarity, percent)
-
-    a = sets.join(settled, "first", "left_anti").select("first", "n", F.posexplode("rare").alias("at", "word"))
-    b = words.select("word", F.col("first").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("by"))
-    both = F.least("at", "by") + F.least(F.col("n") - F.col("at"), F.col("m") - F.col("by"))
-    close = ((100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & ((100 + percent) * both >= percent * (F.col("n") + F.col("m"))))
-    others = a.join(b, "word").where((F.col("earlier") < F.col("first")) & close).select("first", "earlier").distinct()
-    more = _similar(others.join(led, ["first", "earlier"], "left_anti").checkpoint(), docs, rarity, percent)
-
-    copies = lines.join(sets.select("set", "n", "first"), ["set", "n"]).where("place > first").select("place")
-    home = F.floor(F.col("place") / _lines_each())
-    return (copies.union(settled).union(more)
-            .select(home.cast("long").alias("doc_id"), (F.col("place") - home * _lines_each()).cast("int").alias("line"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
+    rare = F.transform(F.slice("words", F.lit(1), (F.col("n") - least + 1).cast("int")),
+                       lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))  # enough to propose pairs
+    with scratch(spark, "lines") as keep:
+        lines = keep(_lines(docs, rarity).withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
+                     .select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), "n",
+                             _parity(0).alias("low"), _parity(1).alias("high"), rare.alias("rare")))
+        sets = keep(lines.groupBy("set", "n", "low", "high", "rare").agg(F.min("place").alias("first")))
+        others = sets.select(F.col("first").alias("earlier"), F.col("n").alias("m"), F.col("low").alias("low_2"), F.col("high").alias("high_2"), "rare")
+
+        words = sets.select("first", "n", "low", "high", F.explode("rare").alias("word"))
+        leaders = words.groupBy("word").agg(F.min("first").alias("earlier"), F.max("first").alias("last")).where("earlier < last")
+        led = keep(words.join(leaders.join(others.drop("rare"), "earlier"), "word")
+                   .where((F.col("earlier") < F.col("first")) & _may_match(percent)).select("first", "earlier").distinct())
+        settled = _similar(led, docs, rarity, percent, keep)
+
+        a = sets.join(settled, "first", "left_anti").select("first", "n", "low", "high", F.posexplode("rare").alias("at", "word"))
+        b = others.select("earlier", "m", "low_2", "high_2", F.posexplode("rare").alias("by", "word"))
+        both = F.least("at", "by") + F.least(F.col("n") - F.col("at"), F.col("m") - F.col("by"))
+        close = _may_match(percent) & ((100 + percent) * both >= percent * (F.col("n") + F.col("m")))
+        pairs = a.join(b, "word").where((F.col("earlier") < F.col("first")) & close).select("first", "earlier").distinct()
+        more = _similar(keep(pairs.join(led, ["first", "earlier"], "left_anti")), docs, rarity, percent, keep)
+
+        copies = lines.join(sets.select("set", "n", "first"), ["set", "n"]).where("place > first").select("place")
+        home = F.floor(F.col("place") / _lines_each())
+        return settle(copies.union(settled).union(more)
+                      .select(home.cast("long").alias("doc_id"), (F.col("place") - home * _lines_each()).cast("int").alias("line"))
+                      .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), fresh_path(spark, "repeated-lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
