@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +55,9 @@ def master_data_job(spark: SparkSession, spec: MasterSpec, target: Target, mode:
     if mode == "upsert":
         if new_version is None:
             raise ValueError("an upsert writes a new table version; give new_version")
-        current = read_target(spark, target) if target.jdbc_url or exists(spark, target) else spark.createDataFrame([], records.schema)
-        return write_upsert(spark, current, records, list(spec.keys), new_version)
+        if not target.jdbc_url and not exists(spark, target):  # the first version
+            return replace(write_overwrite(spark, records, new_version, keep_definition=False), load_mode=mode)
+        return write_upsert(spark, read_target(spark, target), records, list(spec.keys), new_version)
     raise ValueError(f"unknown load mode {mode!r}")
 
 
