@@ -60,9 +60,9 @@ def _place(doc_id: str | Column, line: str | Column) -> Column:
     return F.col(doc_id).cast("decimal(20,0)") * _lines_each() + F.col(line)
 
 
-def _parity(high: int) -> Column:
-    """Half of a map of 128 bits in which each word flips one bit: 64 bits as a long."""
-    return F.expr(f"aggregate(words, 0L, (map, w) -> map ^ if((w & 64) = {64 * high}, shiftleft(1L, cast(w & 63 AS INT)), 0L))")
+def _parity() -> Column:
+    """A map of 64 bits in which each of the ``words`` flips one bit."""
+    return F.expr("aggregate(words, 0L, (map, w) -> map ^ shiftleft(1L, cast(w & 63 AS INT)))")
 
 
 def _may_match(percent: int) -> Column:
@@ -70,7 +70,7 @@ def _may_match(percent: int) -> Column:
 
     A word in only one of two lines flips one bit, so the maps differ in no more bits than the lines in words.
     """
-    differ = F.bit_count(F.col("low").bitwiseXOR(F.col("low_2"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_2")))
+    differ = F.bit_count(F.col("map").bitwiseXOR(F.col("map_2")))
     return ((100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
             & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m"))))
 
@@ -100,18 +100,18 @@ def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     with scratch(spark, "lines") as keep:
         lines = keep(_lines(docs, rarity).withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
                      .select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), "n",
-                             _parity(0).alias("low"), _parity(1).alias("high"), rare.alias("rare")))
-        sets = keep(lines.groupBy("set", "n", "low", "high", "rare").agg(F.min("place").alias("first")))
-        others = sets.select(F.col("first").alias("earlier"), F.col("n").alias("m"), F.col("low").alias("low_2"), F.col("high").alias("high_2"), "rare")
+                             _parity().alias("map"), rare.alias("rare")))
+        sets = keep(lines.groupBy("set", "n", "map", "rare").agg(F.min("place").alias("first")))
+        others = sets.select(F.col("first").alias("earlier"), F.col("n").alias("m"), F.col("map").alias("map_2"), "rare")
 
-        words = sets.select("first", "n", "low", "high", F.explode("rare").alias("word"))
+        words = sets.select("first", "n", "map", F.explode("rare").alias("word"))
         leaders = words.groupBy("word").agg(F.min("first").alias("earlier"), F.max("first").alias("last")).where("earlier < last")
         led = keep(words.join(leaders.join(others.drop("rare"), "earlier"), "word")
                    .where((F.col("earlier") < F.col("first")) & _may_match(percent)).select("first", "earlier").distinct())
         settled = _similar(led, docs, rarity, percent, keep)
 
-        a = sets.join(settled, "first", "left_anti").select("first", "n", "low", "high", F.posexplode("rare").alias("at", "word"))
-        b = others.select("earlier", "m", "low_2", "high_2", F.posexplode("rare").alias("by", "word"))
+        a = sets.join(settled, "first", "left_anti").select("first", "n", "map", F.posexplode("rare").alias("at", "word"))
+        b = others.select("earlier", "m", "map_2", F.posexplode("rare").alias("by", "word"))
         both = F.least("at", "by") + F.least(F.col("n") - F.col("at"), F.col("m") - F.col("by"))
         close = _may_match(percent) & ((100 + percent) * both >= percent * (F.col("n") + F.col("m")))
         pairs = a.join(b, "word").where((F.col("earlier") < F.col("first")) & close).select("first", "earlier").distinct()
