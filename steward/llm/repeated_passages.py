@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steward.llm.batches import map_texts, slices
-from steward.session import fresh_path
+from steward.session import scratch
 
 LENGTH = 200
 SEED = 64
@@ -127,14 +127,12 @@ def _strings(docs: DataFrame) -> DataFrame:
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
     """Ranges of bytes to remove: ``(doc_id, start, end)``, overlapping and in no order."""
-    spark = docs.sparkSession
-    path = fresh_path(spark, "anchors")
-    _find_anchors(docs).write.parquet(path)
-    found = spark.read.parquet(path)
-    shared = found.join(found.groupBy("seed").count().where("count > 1"), "seed", "left_semi")
-    runs = shared.groupBy("seed", "run").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("home"))
-    seeds = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("runs"))
-    known = shared.join(runs.join(seeds, "seed"), ["seed", "run"]).select("doc_id", "first", "last", "times", "home", "runs").checkpoint()
+    with scratch(docs.sparkSession, "anchors") as keep:
+        found = keep(_find_anchors(docs))
+        shared = found.join(found.groupBy("seed").count().where("count > 1"), "seed", "left_semi")
+        runs = shared.groupBy("seed", "run").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("home"))
+        seeds = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("runs"))
+        known = shared.join(runs.join(seeds, "seed"), ["seed", "run"]).select("doc_id", "first", "last", "times", "home", "runs").checkpoint()
     whole = known.where("times > 1").select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
 
     unsure = (known.where("runs > 1 and doc_id = home").groupBy("doc_id")
