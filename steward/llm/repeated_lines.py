@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from steward.session import fresh_path, scratch, settle
 
 SPACES = r"[\x20\x09-\x0D]+"
-MIN_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Leading bits of a word's hash that name its bucket of word counts.
 BUCKET_BITS = 14
@@ -89,8 +88,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int, ke
 def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Lines that repeat an earlier one: ``(doc_id, lines)``, line numbers from 0 in order.
 
-    Two lines match if ``percent`` of the distinct words in either are in both. Lines of fewer than
-    ``MIN_WORDS`` distinct words never match. Only documents with such lines have a row.
+    Two lines match if ``percent`` of the distinct words in either are in both. Lines without words
+    never match. Only documents with such lines have a row.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     rarity = _rarity(docs)
@@ -98,7 +97,7 @@ def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     rare = F.transform(F.slice("words", F.lit(1), (F.col("n") - least + 1).cast("int")),
                        lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))  # enough to propose pairs
     with scratch(spark, "lines") as keep:
-        lines = keep(_lines(docs, rarity).withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
+        lines = keep(_lines(docs, rarity).withColumn("n", F.size("words")).where("n > 0")
                      .select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), "n",
                              _parity(0).alias("low"), _parity(1).alias("high"), rare.alias("rare")))
         sets = keep(lines.groupBy("set", "n", "low", "high", "rare").agg(F.min("place").alias("first")))

@@ -139,11 +139,17 @@ def test_near_duplicates(docs, nothing):
 def test_repeated_lines(docs):
     got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
     assert got[0].text is None and got[0].n_lines == 0
-    assert got[4].text == "one"  # too short to match
+    assert (got[3].text, got[4].text, got[4].n_removed, got[5].text) == ("one", "", 1, "ONE two")
     assert (got[7].text, got[7].n_removed, got[8].n_removed) == ("", 1, 1)
     assert got[10].text == TEXTS[10].split("\n")[0]
 
 
+def test_repeated_lines_of_few_words(spark):
+    rows = [(0, "Read more\n\n日本語の長い一行です。\na b c d"), (1, "read  more\n\n日本語の長い一行です。\na b c d e"), (2, "read\na b c x")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], 1: "", 2: rows[2][1]}
+
+
 def test_repeated_passages(docs):
     raw = [(t or "").encode() for t in TEXTS]
     seen = Counter(r[k:k + 200] for r in raw for k in range(len(r) - 199))
