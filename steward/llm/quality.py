@@ -9,6 +9,7 @@ others. Simple counts of words, symbols and repetition come with the measures.
 from __future__ import annotations
 
 import functools
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,12 +41,21 @@ class Band:
     min_entropy: float
 
 
-#: Scripts by their first letters' code points, in order; the last also holds texts without letters.
-SCRIPTS = {"latin": (0x41, 0x250), "greek_cyrillic": (0x370, 0x530), "other": (0x530, 0x110000)}
+#: Scripts by ranges of their words' first letters, in order; the last also holds texts without letters.
+SCRIPTS = {"latin": ((0x41, 0x2B0), (0x1E00, 0x1F00)), "greek": ((0x370, 0x400), (0x1F00, 0x2000)),
+           "cyrillic": ((0x400, 0x530),), "other": ((0x530, 0x1E00), (0x2000, 0x110000))}
+#: Letters and marks that only some languages in Latin script use, such as Vietnamese and Yoruba. Vocabularies cut
+#: these languages as finely as random ASCII, so texts with this percentage of such words have a band of their own.
+EXTENDED = re.compile("[\u0100-\u02AF\u0300-\u036F\u1E00-\u1EFF]")
+EXTENDED_PERCENT = 15
+#: Clean prose of 48 languages, also with its accents as separate marks, lies within these. The lowest characters per
+#: token, in order: Icelandic 1.78, Yoruba 0.99, ancient Greek 0.75, Abkhaz 1.09, Korean in separate letters 0.32.
 BANDS = {
     "latin": Band(1.4, 8.0, 0.10, 0.40),
-    "greek_cyrillic": Band(1.2, 8.0, 0.20, 0.40),
-    "other": Band(0.2, 4.0, 0.95, 0.30),
+    "latin_extended": Band(0.85, 8.0, 0.30, 0.40),
+    "greek": Band(0.65, 8.0, 0.30, 0.40),
+    "cyrillic": Band(0.95, 8.0, 0.25, 0.40),
+    "other": Band(0.2, 4.0, 1.0, 0.30),
 }
 
 MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
@@ -113,8 +123,12 @@ def measure(texts: list[str], model: bytes) -> dict[str, np.ndarray]:
     starts = np.cumsum(sizes[codes]) - sizes[codes]
     all_tokens = tokens[np.arange(int(n_tokens.sum())) + np.repeat(first[codes] - starts, sizes[codes])]
     letter = np.array([ord(next(filter(str.isalpha, w), "\0")) for w in distinct], np.int64)
-    votes = np.array([segment_sums(((letter >= low) & (letter < high))[codes], ends) for low, high in SCRIPTS.values()])
-    script = np.where(votes.max(axis=0) > 0, votes.argmax(axis=0), len(SCRIPTS) - 1)
+    within = [np.any([(letter >= low) & (letter < high) for low, high in ranges], axis=0) for ranges in SCRIPTS.values()]
+    votes = np.array([segment_sums(w[codes], ends) for w in within])
+    script = np.array(list(SCRIPTS), object)[np.where(votes.max(axis=0) > 0, votes.argmax(axis=0), len(SCRIPTS) - 1)]
+    extended = np.array([not w.isascii() and EXTENDED.search(w) is not None for w in distinct], bool)
+    n_extended = segment_sums((within[0] & extended)[codes], ends)
+    script[(script == "latin") & (100 * n_extended >= EXTENDED_PERCENT * votes[0])] = "latin_extended"
     spaces = np.array([len(r) - len(r.translate(None, SPACES)) for r in raw], np.int64)
     word_chars = np.array([len(t) for t in texts], np.int64) - spaces
     return {
@@ -122,7 +136,7 @@ def measure(texts: list[str], model: bytes) -> dict[str, np.ndarray]:
         "n_symbols": np.array([len(r) - len(r.translate(None, SYMBOLS)) for r in raw], np.int64),
         "n_dup_lines": np.array([_repeated_lines(r) for r in raw], np.int64),
         "n_repeat_words": _repeated_words(codes, ends),
-        "script": np.array(list(SCRIPTS), object)[script],
+        "script": script,
         "chars_per_token": word_chars / np.maximum(n_tokens, 1),
         "byte_share": byte_tokens / np.maximum(n_tokens, 1),
         "token_entropy": _entropy(all_tokens, np.repeat(np.arange(len(texts)), n_tokens), len(texts)),

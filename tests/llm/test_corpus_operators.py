@@ -112,6 +112,17 @@ def test_quality(docs):
     assert got[6].kept and not got[13].kept
 
 
+def test_quality_keeps_clean_text_of_finely_cut_languages(spark):
+    clean = [  # Greek, Vietnamese, Yoruba
+        "Το πρωί η γυναίκα πήγε στην αγορά και αγόρασε ψωμί, τυρί και ελιές για το σπίτι. Μετά κάθισε με τους φίλους της δίπλα στη θάλασσα.",
+        "Sáng nay trời mưa nên tôi ở nhà đọc sách và nấu cơm cho cả gia đình. Buổi chiều các con tôi đi học về, chúng tôi cùng nhau ăn tối.",
+        "Ní àárọ̀ ọjọ́ kan, obìnrin náà lọ sí ọjà láti ra iṣu, ẹja àti ata fún oúnjẹ alẹ́. Lẹ́yìn náà ó padà sí ilé, ó sì sè oúnjẹ fún àwọn ọmọ rẹ̀."]
+    junk = [" ".join("".join(random.Random(i).choices(letters, k=30)) for i in range(40)) for letters in ("0123456789abcdef", "".join(map(chr, range(33, 127))))]
+    rows = spark.createDataFrame(list(enumerate(clean + junk)), "doc_id long, text string")
+    got = {r.doc_id: r.kept for r in measure_quality(rows, tokenizer_file("piece_bpe_32k.model")).collect()}
+    assert [got[i] for i in range(5)] == [True] * 3 + [False] * 2
+
+
 def test_token_counts_equal_the_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     file = tokenizer_file("byte_bpe_50k.json")
