@@ -5,11 +5,12 @@ Kinds and their rules:
 - ``email``, ``phone``: the pattern alone, a phone with 9 to 15 digits
 - ``ip``: four numbers of at most 255
 - ``card``: 13 to 19 digits that pass the Luhn check
-- ``iban``: two letters, two check digits and 11 to 30 more characters that pass the mod-97 check
+- ``iban``: two letters, two check digits and 11 to 30 more characters that pass the mod-97 check, as long as
+  their country's numbers are; words after the number, in capitals or digits, don't belong to it
 - ``national_id``: ``ddd-dd-dddd``, reported only where a context word near it raises its score
 
 Matches of one kind never overlap and are taken from the left; one that fails its check is
-dropped without looking inside it for another. Every pattern is read in time linear in the text.
+dropped without looking inside it for another, except for ``iban``. Every pattern is read in time linear in the text.
 """
 
 from __future__ import annotations
@@ -47,6 +48,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Length of an account number by country. Those of other countries may have any length, but no word after them.
+IBAN_LENGTH = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -77,6 +85,18 @@ def _emails(text: str):
         at = text.find("@", at + 1)
 
 
+def _ibans(text: str):
+    m = IBAN.search(text)
+    while m:
+        after, number, length = m.start() + 4, "", IBAN_LENGTH.get(m[0][:2])
+        for word in re.finditer(" ?[A-Z0-9]+", m[0]):
+            number += word[0].strip()
+            if (len(number) == length if length else word.end() == len(m[0])) and mod_97(number):
+                after = m.start() + word.end()
+                yield m.start(), after
+        m = IBAN.search(text, after)
+
+
 def _small(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) <= 3 and int(part or 0) <= 255
@@ -97,9 +117,8 @@ def _matches(text: str):
         for m in PHONE.finditer(text):
             if 9 <= sum(map(str.isdecimal, m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", *m.span()
 

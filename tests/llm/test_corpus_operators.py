@@ -76,6 +76,15 @@ def test_personal_data():
     assert find_spans("a" * 200_000 + "@" * 1000 + "1" * 200_000) == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"  # the usual specimens, not real accounts
+    for text, want in [(f"{german} BIC COBADEFFXXX", [german]), (f"{british} 2024 invoice", [british]), (f"{german} I paid", [german]),
+                       (f"{british} {british} {german} A", [british, british, german]), (f"NR12 3456 7890 {british}", [british]),
+                       (f"{german[:-1]}1 BIC", [])]:
+        assert [text[s["start"]:s["end"]] for s in find_spans(text) if s["kind"] == "iban"] == want
+    assert find_spans("AB12 " * 100_000) == []
+
+
 def test_personal_data_on_odd_rows(docs, nothing):
     assert all(r.spans == [] for r in find_personal_data(docs).collect())
     assert find_personal_data(nothing).count() == 0
