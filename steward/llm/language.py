@@ -3,7 +3,9 @@
 For each language a suffix automaton of a sample of labelled text recognises every string that
 occurs in the sample. A text is read from the left into the longest phrases that the automaton
 knows. The number of phrases times the logarithm of the sample's length estimates the text's
-cross-entropy against the language; the language that needs least wins.
+cross-entropy against the language; the language that needs least wins. Every sample counts as if
+it also held a full alphabet, and the first phrase costs the same in all languages, so that a
+sample of few characters doesn't win by its short length.
 
 The automata are tables of transitions, so that numpy reads many stretches of text at once, one
 character of each per step. A text is read in stretches of ``STRETCH`` characters; a phrase ends
@@ -33,23 +35,28 @@ SAMPLE_CHARS = 512
 #: Symbols of the automata: end of text, anything but a letter, other letters, then the frequent letters.
 END, BREAK, OTHER, LETTERS = 0, 1, 2, 3
 MOST_LETTERS = 125
+ALPHABET = LETTERS + MOST_LETTERS
+#: A letter, for Spark.
+LETTER = r"\p{L}"
 
 
 def learn_samples(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS,
                   chars_per_doc: int = SAMPLE_CHARS) -> dict[str, str]:
-    """Sample text per language from ``(doc_id, text, lang)``; rows without a text or language don't count.
+    """Sample text per language from ``(doc_id, text, lang)``; rows without a letter in their text or without a language don't count.
 
     A language's documents are dealt into ``docs_per_language`` groups by a hash of their id. The
-    least hash of each group names its document, of which a stretch at a hashed place is taken.
+    least hash of each group names its document, of which a stretch at a hashed place is taken, or
+    from the first letter on if that stretch has none.
     The sample's size is bounded by the parameters, whatever the table's size.
     """
-    known = labelled.where(F.col("lang").isNotNull()).withColumn("pick", F.xxhash64("doc_id"))
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).withColumn("pick", F.xxhash64("doc_id"))
     picks = (known.groupBy("lang", F.pmod("pick", F.lit(docs_per_language)).alias("part"))
              .agg(F.min("pick").alias("pick")))
     place = F.pmod("pick", F.greatest(F.length("text") - chars_per_doc, F.lit(1)).cast("long")).cast("int") + 1
+    piece = F.substring("text", place, F.lit(chars_per_doc))
+    lettered = F.when(piece.rlike(LETTER), piece).otherwise(F.regexp_extract("text", f"(?s){LETTER}.{{0,{chars_per_doc - 1}}}", 0))
     rows = (known.join(picks.select("lang", "pick"), ["lang", "pick"])
-            .where(F.col("text").isNotNull())
-            .groupBy("lang", "pick").agg(F.min(F.substring("text", place, F.lit(chars_per_doc))).alias("piece"))
+            .groupBy("lang", "pick").agg(F.min(lettered).alias("piece"))
             .collect())
     samples: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.lang, r.pick)):
@@ -109,14 +116,18 @@ class CrossParser:
                 if len(same) == 1:
                     self.symbols[ord(same)] = LETTERS + i
         self.width = LETTERS + len(frequent)
-        self.bits = [np.log2(len(t) + 2) for t in texts]
+        self.bits = [np.log2(len(t) + ALPHABET) for t in texts]
         self.tables = [self._table(t) for t in texts]
 
     def _table(self, text: str) -> np.ndarray:
-        """Where each state goes on each symbol, as twice the next row's start, plus 1 if a new phrase begins."""
+        """Where each state goes on each symbol, as twice the next row's start, plus 1 if a new phrase begins.
+
+        A symbol that the sample lacks is a phrase by itself: it leads to a last state from which nothing goes on.
+        """
         step = _automaton(self.symbols[_code_points(text)].tolist(), self.width).reshape(-1, self.width)
+        step = np.concatenate([step, np.zeros((1, self.width), np.int32)])
         known = step > 0
-        table = np.where(known, step, step[0]) * (2 * self.width) + ~known
+        table = np.where(known, step, np.where(known[0], step[0], len(step) - 1)) * (2 * self.width) + ~known
         table[:, END] = np.arange(len(step)) * (2 * self.width)
         return table.astype(np.int32).ravel()
 
@@ -143,8 +154,9 @@ class CrossParser:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text; see ``identify_languages``."""
-        found, _, lettered = self.phrases(texts)
-        bits = found * np.array(self.bits)[:, None]
+        found, sizes, lettered = self.phrases(texts)
+        each, stretches = np.array(self.bits)[:, None], -(-sizes // STRETCH)
+        bits = found * each + stretches * (each.max() - each)
         best = bits.argmin(axis=0)
         ranked = np.sort(bits, axis=0)
         score = 1 - ranked[0] / np.maximum(ranked[1], 1) if len(bits) > 1 else np.ones(len(texts))

@@ -102,6 +102,18 @@ def test_languages(spark, nothing):
     assert identify_languages(nothing, learn_samples(nothing)).count() == 0
 
 
+def test_languages_with_hardly_any_text_do_not_win(spark):
+    rows = [(i, prose(i, 200), "mm") for i in range(60)]
+    rows += [(100, "", "aa"), (101, "abc", "bb"), (102, "12 34", "cc")] + [(200 + i, None if i % 50 else "ωψχ φυτ " * 20, "dd") for i in range(1000)]
+    learned = learn_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(learned) == {"bb", "dd", "mm"}
+    assert len(learned["dd"].split("\n")) >= 15  # of 20 documents with text
+    new = [(i, prose(500 + i, n), "mm") for i, n in enumerate([1, 2, 3, 50, 400])] + [(10, "φυτ ωψχ", "dd")]
+    for samples in (learned, {**learned, "aa": "", "ab": "a b"}):
+        got = identify_languages(spark.createDataFrame(new, "doc_id long, text string, lang string"), samples, keep=["doc_id", "lang"])
+        assert all(r.lang_pred == r.lang for r in got.collect())
+
+
 def test_pieces_round_trip(docs):
     model = tokenizer_file("piece_bpe_32k.model")
     got = {r.doc_id: r for r in decode_texts(encode_texts(docs, model), model).collect()}
