@@ -5,11 +5,13 @@ Tokeniser files come from the folder that the environment variable ``TOKENIZER_D
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steward.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from steward.llm.language import identify_languages, learn_samples
 from steward.llm.mixing import mix_sources
 from steward.llm.near_duplicates import group_near_duplicates
@@ -20,6 +22,7 @@ from steward.llm.repeated_passages import remove_repeated_passages
 from steward.llm.sentencepiece import decode_texts, encode_texts
 from steward.llm.similar_vectors import group_similar_vectors
 from steward.llm.token_counts import count_tokens
+from steward.llm.vector_codes import compress_vectors
 from steward.sources.readers import read_table
 
 CONTEXT_TOKENS = 1024
@@ -98,3 +101,22 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, and whether it exceeds a context of ``CONTEXT_TOKENS``."""
     return (count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document in byte-level BPE ids and back: how many ids, and digests of them and of the text they decode to."""
+    file = tokenizer_file("byte_bpe_50k.json")
+    back = decode_byte_pairs(encode_byte_pairs(read_table(spark, data_dir, "documents"), file), file)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return back.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
+                       F.sha2(F.coalesce(ids, F.lit("")), 256).alias("ids_sha256"),
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as four code bytes in hex, the error they make, that of its label in all, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))

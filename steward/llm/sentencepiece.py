@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from steward.llm.batches import map_texts
+from steward.llm.batches import map_texts, map_token_ids
 
 SPACE = "▁"
 WORD = re.compile(r" +[^ ]*")
@@ -27,6 +27,7 @@ SPREAD = np.uint64(0xD6E8FEB86659FD93)
 #: What an unknown character costs beyond the least likely piece.
 UNKNOWN_PENALTY = 10.0
 BLOCK_CHARS = 1 << 16
+SLICE_BYTES = 1 << 20
 #: Leading bits of a hash that lead to its place among the sorted ones.
 SLOT_BITS = 19
 
@@ -46,7 +47,7 @@ class Pieces:
         names = [file.id_to_piece(i) for i in range(self.size)]
         plain = [i for i in range(self.size) if not (file.is_byte(i) or file.is_control(i) or file.is_unknown(i))]
         self.byte_ids = np.full(256, file.unk_id(), np.int32)
-        self.bytes = [b""] * self.size
+        self.bytes = np.full(self.size, b"", object)
         for i in range(self.size):
             if file.is_byte(i):
                 self.bytes[i] = bytes([int(names[i][3:5], 16)])
@@ -159,9 +160,9 @@ class Pieces:
         return (ids[np.arange(upto[-1]) + np.repeat(starts[codes] - upto[:-1], sizes)],
                 upto[np.cumsum([len(w) for w in words], dtype=np.int64)])
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; the space that encoding puts first is dropped."""
-        return b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")[1:]
+        return b"".join(self.bytes[ids]).decode("utf-8", "replace")[1:]
 
 
 @functools.lru_cache(maxsize=2)
@@ -189,23 +190,14 @@ def encode_texts(docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_i
         offsets = np.concatenate([[0], ends]).astype(np.int32)
         return {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()), mask=texts.is_null())}
 
-    return map_texts(docs, work, "token_ids array<int>", keep)
+    return map_texts(docs, work, "token_ids array<int>", keep, SLICE_BYTES)
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     """Every row of ``encoded`` with the text of its ``token_ids`` as ``text``.
 
-    Decoding what ``encode_texts`` made gives back every text exactly, NULL for NULL.
+    Decoding what ``encode_texts`` made gives back every text exactly, NULL for NULL. Repeated rows
+    are decoded each time.
     """
     model = _shared(encoded, model_file)
-
-    def run(batches):
-        pieces = _pieces(model.value, True)
-        for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids) for ids in batch.column("token_ids").to_pylist()]
-            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in names}, "text": pa.array(texts, pa.string())})
-
-    own = encoded.drop("text")
-    names = own.columns
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema)
-    return own.mapInArrow(run, f"{kinds}, text string")
+    return map_token_ids(encoded, lambda ids: _pieces(model.value, True).decode(ids), SLICE_BYTES)

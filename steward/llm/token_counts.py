@@ -10,26 +10,18 @@ from __future__ import annotations
 
 import functools
 import json
-import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steward.llm.batches import map_texts
+from steward.llm.byte_pairs import byte_symbols, load_pairs, parts, share_file
 
 #: How byte-level pre-tokenisation splits text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
-PART_CHARS = 1 << 16
 
-
-def _byte_symbols() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary."""
-    printable = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+LONGEST_PART = 1 << 18
 
 
 @functools.lru_cache(maxsize=2)
@@ -42,26 +34,20 @@ def load_encoder(file_text: str):
     if spec["model"]["type"] != "BPE" or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or spec["normalizer"]:
         raise ValueError("token counts need a byte-level BPE file without normaliser or prefix space")
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    symbols = _byte_symbols()
+    symbols = byte_symbols()
     ranks = {bytes(symbols[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
     return tiktoken.Encoding("from-file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
-    """The text in parts of about ``size`` characters that end at safe boundaries; longer where there is none."""
-    start = 0
-    while len(text) - start > size:
-        cut = SAFE_BOUNDARY.search(text, start + size)
-        if not cut:
-            break
-        yield text[start:cut.start()]
-        start = cut.start()
-    yield text[start:]
-
+def count(file_text: str, text: str) -> int:
+    """Tokens of one whole text.
 
-def count(encoder, text: str) -> int:
-    """Tokens of one whole text."""
-    return sum(len(encoder.encode_to_numpy(p, allowed_special="all")) for p in parts(text))
+    A stretch that is long and has no safe boundary, such as a million spaces, overflows the fast
+    encoder's stack; it is cut at the vocabulary's own boundaries instead.
+    """
+    encoder = load_encoder(file_text)
+    return sum(len(encoder.encode_to_numpy(p, allowed_special="all")) if len(p) <= LONGEST_PART
+               else int(load_pairs(file_text).encode([p])[1].sum()) for p in parts(text))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -71,12 +57,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     the ``tokenizers`` library's default; none are added. A NULL or empty text has 0 bytes and 0
     tokens. Repeated rows are counted each time; other columns of ``docs`` are ignored.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    model = share_file(docs, tokenizer_file)
 
     def work(part: pa.RecordBatch) -> dict:
-        encoder = load_encoder(model.value)
         return {"n_bytes": part.column("size"),
-                "n_tokens": [count(encoder, t) if t else 0 for t in part.column("text").to_pylist()]}
+                "n_tokens": [count(model.value, t) if t else 0 for t in part.column("text").to_pylist()]}
 
     return map_texts(docs, work, "n_bytes long, n_tokens long", size=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
