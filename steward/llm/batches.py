@@ -67,3 +67,13 @@ def segment_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``values``, each run ending before its entry in ``ends``; runs may be empty."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return total[ends] - total[np.concatenate([[0], ends[:-1]])] if len(ends) else np.zeros(0, np.int64)
+
+
+def number_words(words: Iterable[str]) -> tuple[np.ndarray, list[str]]:
+    """A number for each word, equal for equal ones, and the distinct words in that order.
+
+    Unlike pandas, this tells apart words that differ only after a NUL character.
+    """
+    place: dict[str, int] = {}
+    codes = np.fromiter((place.setdefault(w, len(place)) for w in words), np.int64)
+    return codes, [*place]

@@ -18,15 +18,16 @@ from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from steward.llm.batches import map_texts, map_token_ids
+from steward.llm.batches import map_texts, map_token_ids, number_words
 
 #: The characters that Unicode calls white space, as pre-tokenisation does; ``\s`` in Python has four more.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: Pre-tokenisation of ASCII words, which needs no tables of letters and so runs several times faster than the library's.
+ASCII_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9\t-\r ]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Where a text may always be cut: a word ends and a space follows.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 PART_CHARS = 1 << 16
@@ -73,9 +74,10 @@ class BytePairs:
         self.ids = {piece: i for piece, i in model["vocab"].items() if piece not in self.special}
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.merge = BPE(vocab=model["vocab"], merges=[tuple(m) for m in merges]).tokenize
-        self.inside = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.inside = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         symbols = byte_symbols()
+        self.symbol_of = {b: c for c, b in symbols.items()}
         self.bytes = np.full(max([*self.ids.values(), *self.special.values()]) + 1, b"", object)
         for piece, i in self.ids.items():
             self.bytes[i] = bytes(symbols[c] for c in piece)
@@ -83,16 +85,22 @@ class BytePairs:
             self.bytes[i] = text.encode()
         self.known: dict[str, list[int]] = {}
 
+    def pieces(self, word: str) -> list[str]:
+        """A word as pre-tokenisation divides it, with one symbol for each byte."""
+        if word.isascii():
+            return [piece.translate(self.symbol_of) for piece in ASCII_PIECE.findall(word)]
+        return [piece for piece, _ in self.split(word)]
+
     def fragments(self, piece: str) -> list[str]:
         """A piece of pre-tokenised text cut at all certain boundaries."""
-        cuts = [0, *[i for i in range(1, len(piece)) if piece[i - 1:i + 1] not in self.inside], len(piece)]
-        return [piece[a:b] for a, b in zip(cuts, cuts[1:])]
+        cuts = [i for i, pair in enumerate(zip(piece, piece[1:]), 1) if pair not in self.inside]
+        return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])] if cuts else [piece]
 
     def word(self, text: str) -> list[int]:
         """Ids of one word with the white space before it."""
         found = self.known.get(text)
         if found is None:
-            found = [t.id for piece, _ in self.split(text) for f in self.fragments(piece) for t in self.merge(f)]
+            found = [t.id for piece in self.pieces(text) for f in self.fragments(piece) for t in self.merge(f)]
             if len(text) <= REMEMBERED_CHARS:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
@@ -114,7 +122,7 @@ class BytePairs:
         words, owners = [], []
 
         def encode_words() -> None:
-            codes, distinct = pd.factorize(np.array([*words, None], object)[:-1])
+            codes, distinct = number_words(words)
             each = [[self.special[w]] if w in self.special else self.word(w) for w in distinct]
             sizes = np.fromiter(map(len, each), np.int64, len(each))
             ids = np.fromiter(chain.from_iterable(each), np.int32, int(sizes.sum()))

@@ -13,11 +13,10 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from steward.llm.batches import map_texts, map_token_ids
+from steward.llm.batches import map_texts, map_token_ids, number_words
 
 SPACE = "▁"
 WORD = re.compile(r" +[^ ]*")
@@ -151,10 +150,8 @@ class Pieces:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text ends in it."""
         words = [WORD.findall(" " + t) if t else [] for t in texts]
-        flat = np.empty(sum(map(len, words)), object)
-        flat[:] = [w for ws in words for w in ws]
-        codes, distinct = pd.factorize(flat)
-        ids, starts, counts = self.encode_words(list(distinct))
+        codes, distinct = number_words(w for ws in words for w in ws)
+        ids, starts, counts = self.encode_words(distinct)
         sizes = counts[codes]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         return (ids[np.arange(upto[-1]) + np.repeat(starts[codes] - upto[:-1], sizes)],

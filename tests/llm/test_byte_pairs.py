@@ -15,7 +15,8 @@ from steward.llm.token_counts import count_tokens
 ALPHABET = " \n\t\x1c\xa0　ab'stl1!?é日— \x85"
 TEXTS = [None, "", " ", "one two  three", "don't ''s 's I'll", "<|endoftext|> a <|endoftext|><|endoftext|>x  <|endoftext|>", "日本語のテキスト、長い。" * 300,
          " " * 5000 + "a", "a\r\n b\t\tc", "🎈👩‍👩‍👧 x", "x" * 20000, "one two  three", "a word and more " * 9000,
-         *["".join(random.Random(i).choices(ALPHABET, k=70)) for i in range(300)]]
+         *["".join(random.Random(i).choices(ALPHABET, k=70)) for i in range(300)],
+         *["".join(random.Random(i).choices([*map(chr, range(128)), *"'ssdt lvre  "], k=70)) for i in range(300)]]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def test_foreign_ids_decode_as_in_the_library(spark, file, library):
 def test_fragments_end_where_no_token_goes_on(file):
     with open(file, encoding="utf-8") as f:
         pairs = load_pairs(f.read())
-    piece = pairs.split("日本語のテキスト")[0][0]
+    piece = pairs.pieces("日本語のテキスト")[0]
     fragments = pairs.fragments(piece)
     assert "".join(fragments) == piece and len(fragments) > 3
     assert not any(a[-1] + b[0] in token for a, b in zip(fragments, fragments[1:]) for token in pairs.ids)
