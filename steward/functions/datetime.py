@@ -51,6 +51,14 @@ def reformat_time(c, source_pattern: str, target_pattern: str) -> Column:
     return _reformat(c, "time", source_pattern, target_pattern)
 
 
+def parse_utc(c, pattern: str) -> Column:
+    """The instant of date-time text that matches ``pattern`` as a whole, read as UTC; anything else gives NULL.
+
+    Impossible dates and times are NULL too, and so is text with spaces around it.
+    """
+    return F.when(is_time_text(c, "datetime"), F.try_to_timestamp(F.concat(as_text(c), F.lit("Z")), F.lit(f"{pattern}X")))
+
+
 def format_instant(c, target_pattern: str) -> Column:
     """Render a timestamp column as text in UTC, fractions of a second dropped by the pattern."""
     return format_utc(c, target_pattern)

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -135,3 +137,32 @@ def fit_and_keep(pipeline: Pipeline, data: DataFrame, path: str) -> PipelineMode
     """
     save_model(pipeline.fit(data), path)
     return load_model(path)
+
+
+def standardise(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature with mean 0 and standard deviation 1 over all rows; a constant one is 0, NULL counts as the mean."""
+    facts = df.agg(*[f(col(c)).alias(f"{n}_{i}") for i, c in enumerate(features) for n, f in (("mean", F.avg), ("count", F.count))],
+                   F.count(F.lit(1)).alias("rows"), *[F.var_pop(col(c)).alias(f"var_{i}") for i, c in enumerate(features)]).first()
+    for i, c in enumerate(features):
+        mean, spread = facts[f"mean_{i}"], ((facts[f"var_{i}"] or 0) * facts[f"count_{i}"] / max(facts["rows"], 1)) ** 0.5
+        scaled = (col(c) - F.lit(mean)) / F.lit(spread) if spread > 1e-12 * max(1, abs(mean or 0)) else F.lit(0.0)
+        df = df.withColumn(c, F.coalesce(scaled, F.lit(0.0)))
+    return df
+
+
+def cluster_rows(df: DataFrame, features: Sequence[str], clusters: int, name: str = "cluster", starts: int = 5) -> DataFrame:
+    """Add the number of each row's cluster, found by k-means: the best of several starts.
+
+    Only the centres reach the driver. Rows take the nearest centre, the first of equally near ones, so
+    equal rows share a cluster. A table without rows stays as it is.
+    """
+    if df.isEmpty():
+        return df.withColumn(name, F.lit(0))
+    data = VectorAssembler(inputCols=list(features), outputCol=FEATURES).transform(df).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits = [KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, featuresCol=FEATURES).fit(data) for seed in range(1, starts + 1)]
+        centres = min(fits, key=lambda m: m.summary.trainingCost).clusterCenters()
+    finally:
+        data.unpersist()
+    far = F.array(*[sum((col(c) - F.lit(float(x))) ** 2 for c, x in zip(features, centre)) for centre in centres])
+    return df.withColumn(name, (F.array_position(far, F.array_min(far)) - 1).cast("int"))

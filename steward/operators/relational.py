@@ -177,14 +177,20 @@ def flatten_structs(df: DataFrame, paths: Sequence[str]) -> DataFrame:
     return df.select("*", *[F.col(p).alias(p) for p in paths])
 
 
-def explode_arrays(df: DataFrame, arrays: Sequence[str], paths: Sequence[str] = ()) -> DataFrame:
+def explode_arrays(df: DataFrame, arrays: Sequence[str], paths: Sequence[str] = (),
+                   positions: Mapping[str, str] | None = None) -> DataFrame:
     """Replace each array column by one element per row, then flatten ``paths``.
 
-    NULL or empty arrays drop the row; several arrays multiply.
+    NULL or empty arrays drop the row; several arrays multiply. ``positions`` names a column for the place
+    of each element in its array, from 1, by array.
     """
     require_columns(df, arrays)
     for a in arrays:
-        df = df.withColumn(a, F.explode(col(a)))
+        if a in (positions or {}):
+            df = df.select("*", F.posexplode(col(a)).alias("__place", "__element"))
+            df = df.withColumn(a, F.col("__element")).withColumn(positions[a], F.col("__place") + 1).drop("__place", "__element")
+        else:
+            df = df.withColumn(a, F.explode(col(a)))
     return flatten_structs(df, paths) if paths else df
 
 

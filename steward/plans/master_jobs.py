@@ -13,7 +13,7 @@ from steward.operators.relational import JoinSpec
 from steward.session import fresh_path, shared_dir
 from steward.sources.readers import read_table
 from steward.sources.sinks import LoadReport, Target, audit_frame, exists, read_target, write_append, write_overwrite, \
-    write_upsert
+    write_upsert, write_upsert_jdbc
 
 
 @dataclass(frozen=True)
@@ -46,16 +46,22 @@ def master_records(spark: SparkSession, spec: MasterSpec) -> DataFrame:
 
 def master_data_job(spark: SparkSession, spec: MasterSpec, target: Target, mode: str = "overwrite",
                     new_version: Target | None = None) -> LoadReport:
-    """Build master records and load them by overwrite, append or upsert on the master key."""
+    """Build master records and load them by overwrite, append or upsert on the master key.
+
+    An upsert changes a relational table in place, in one transaction; of a table of files it writes
+    ``new_version``.
+    """
     records = master_records(spark, spec)
     if mode == "overwrite":
         return write_overwrite(spark, records, target, keep_definition=False)
     if mode == "append":
         return write_append(spark, records, target)
+    if mode == "upsert" and target.jdbc_url:
+        return write_upsert_jdbc(spark, records, target, list(spec.keys))
     if mode == "upsert":
         if new_version is None:
             raise ValueError("an upsert writes a new table version; give new_version")
-        if not target.jdbc_url and not exists(spark, target):  # the first version
+        if not exists(spark, target):  # the first version
             return replace(write_overwrite(spark, records, new_version, keep_definition=False), load_mode=mode)
         return write_upsert(spark, read_target(spark, target), records, list(spec.keys), new_version)
     raise ValueError(f"unknown load mode {mode!r}")

@@ -9,13 +9,18 @@ definition.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from steward.columns import col, require_columns
+from steward.columns import col, quote as quote_name, require_columns
 from steward.session import scratch
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -153,7 +158,7 @@ def write_append(spark: SparkSession, batch: DataFrame, target: Target) -> LoadR
 
 
 def upsert_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows whose key is not in the batch, plus every batch row.
+    """Target rows whose key is not in the batch, plus every batch row. A NULL in a key equals NULL.
 
     A set-based replace: a left-anti join drops the replaced rows; no key list ever
     reaches the driver. Without keys this is an append.
@@ -162,9 +167,9 @@ def upsert_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
         return current.unionByName(batch)
     require_columns(current, keys, "key column")
     require_columns(batch, keys, "key column")
-    batch_keys = batch.select(*[col(k) for k in keys])
-    kept = current.join(batch_keys, on=list(keys), how="left_anti").select(*[col(c) for c in current.columns])
-    return kept.unionByName(conform_to(batch, current.schema))
+    batch_keys = batch.select(*[col(k).alias(f"__key_{i}") for i, k in enumerate(keys)])
+    same = reduce(and_, [col(k).eqNullSafe(F.col(f"__key_{i}")) for i, k in enumerate(keys)])
+    return current.join(batch_keys, same, "left_anti").unionByName(conform_to(batch, current.schema))
 
 
 def write_upsert(spark: SparkSession, current: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -298,38 +303,106 @@ def write_documents_overwrite(df: DataFrame, path_or_collection: str, fmt: str =
         w.save()
 
 
-def upsert_statements(target_table: str, staging_table: str, keys: Sequence[str],
-                      columns: Sequence[str]) -> list[str]:
-    """SQL that replaces target rows whose key is in the staging table, then inserts the staging rows.
+def write_batches(batch: DataFrame, target: Target, batch_column: str) -> None:
+    """Load whole batches: each one replaces what the target holds of it, and other batches stay.
+
+    The target has one folder per value of ``batch_column``, so loading a batch again changes nothing and
+    rewrites that folder alone. A batch without any row leaves its folder as it was. Rows are spread over
+    tasks by batch, large batches over several.
+    """
+    require_columns(batch, [batch_column])
+    spread = batch.repartitionByRange(col(batch_column), F.xxhash64(*[col(c) for c in batch.columns]))
+    _writer(spread, target, "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_column).save(target.path)
+
+
+def upsert_statements(target_table: str, staging_table: str, keys: Sequence[str], columns: Sequence[str],
+                      quote: Callable[[str], str], nullable: Collection[str] = ()) -> list[str]:
+    """SQL that deletes target rows whose key is in the staging table, then inserts the staging rows.
 
-    Run the statements in one database transaction; a rerun with the same staging
-    rows gives the same target. Names are quoted with double quotes.
+    ``quote`` puts names in the database's own quotes. In a key column that is ``nullable``, NULL equals
+    NULL; others are compared plainly, so that an index on them is used.
     """
     if not keys:
         raise ValueError("an upsert needs key columns")
 
-    def q(name: str) -> str:
-        return '"' + name.replace('"', '""') + '"'
+    def same(k: str) -> str:
+        new, old = f"{staging_table}.{quote(k)}", f"{target_table}.{quote(k)}"
+        return f"({new} = {old} OR ({new} IS NULL AND {old} IS NULL))" if k in nullable else f"{new} = {old}"
+
+    cols = ", ".join(map(quote, columns))
+    return [f"DELETE FROM {target_table} WHERE EXISTS (SELECT 1 FROM {staging_table} WHERE {' AND '.join(map(same, keys))})",
+            f"INSERT INTO {target_table} ({cols}) SELECT {cols} FROM {staging_table}"]
 
-    match = " AND ".join(f"s.{q(k)} = t.{q(k)}" for k in keys)
-    cols = ", ".join(q(c) for c in columns)
-    return [
-        f"DELETE FROM {target_table} t WHERE EXISTS (SELECT 1 FROM {staging_table} s WHERE {match})",
-        f"INSERT INTO {target_table} ({cols}) SELECT {cols} FROM {staging_table}",
-    ]
+
+@contextmanager
+def _connection(spark: SparkSession, target: Target):
+    """A database connection of the driver, opened as Spark's own JDBC source opens its."""
+    jvm = spark._jvm
+    options = jvm.PythonUtils.toScalaMap(jvm.java.util.HashMap({**target.options, "url": target.jdbc_url, "dbtable": target.jdbc_table}))
+    jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
+    connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.jdbc_url).createConnectionFactory(jdbc).apply(-1)
+    try:
+        yield connection
+    finally:
+        connection.close()
 
 
-def write_upsert_jdbc(spark: SparkSession, batch: DataFrame, target: Target, keys: Sequence[str],
-                      staging_table: str, run_in_transaction) -> LoadReport:
-    """Upsert into a JDBC table: the batch is written to ``staging_table`` in parallel by
-    Spark, then ``run_in_transaction(statements)`` (the caller's database client) deletes
-    the target rows whose key is staged and inserts the staged rows in one transaction.
-    No key list passes through the driver.
+def _column_facts(connection, table: str) -> tuple[dict[str, str], set[str]]:
+    """Text columns of a table with their type and length, and the columns that may be NULL."""
+    statement = connection.createStatement()
+    try:
+        facts = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        numbers = range(1, facts.getColumnCount() + 1)
+        return ({facts.getColumnName(i): f"VARCHAR({facts.getPrecision(i)})" for i in numbers
+                 if facts.getColumnTypeName(i).upper() in ("CHAR", "VARCHAR") and facts.getPrecision(i) > 0},
+                {facts.getColumnName(i) for i in numbers if facts.isNullable(i) != 0})
+    finally:
+        statement.close()
+
+
+def write_upsert_jdbc(spark: SparkSession, batch: DataFrame, target: Target, keys: Sequence[str]) -> LoadReport:
+    """Upsert into a relational table that exists, in one transaction. A rerun with the same batch changes nothing.
+
+    Spark writes the batch to a new staging table beside the target, in parallel. One transaction of the
+    database then deletes the target rows whose key is staged, inserts the staged rows and counts both; if
+    it fails, the target stays as it was. The staging table goes in either case. No row passes through
+    the driver. Names are quoted as the database wants them (MySQL: backticks).
     """
     if target.jdbc_url is None:
         raise ValueError("write_upsert_jdbc needs a JDBC target")
-    staging = Target(jdbc_url=target.jdbc_url, jdbc_table=staging_table, options=target.options)
-    observed, written = _observed(batch, "written")
-    _save(observed, staging, "overwrite")
-    run_in_transaction(upsert_statements(target.jdbc_table, staging_table, keys, batch.columns))
-    return LoadReport(target.name, "upsert", None, _count(written), None)
+    require_columns(batch, keys, "key column")
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.jdbc_url).quoteIdentifier
+    staging = replace(target, jdbc_table=f"{target.jdbc_table}_{uuid.uuid4().hex[:12]}")
+    with _connection(spark, target) as connection:
+        texts, nullable = _column_facts(connection, target.jdbc_table)
+        statement = connection.createStatement()
+        observed, written = _observed(batch, "written")
+        types = ", ".join(f"{quote_name(c)} {t}" for c, t in texts.items() if c in batch.columns)
+        try:
+            _save(observed, replace(staging, options={**target.options, **({"createTableColumnTypes": types} if types else {})}), "error")
+            connection.setAutoCommit(False)
+            rows = statement.executeQuery(f"SELECT COUNT(*) FROM {target.jdbc_table}")
+            rows.next()
+            before = rows.getLong(1)
+            rows.close()
+            deleted, inserted = [statement.executeUpdate(sql) for sql in upsert_statements(
+                target.jdbc_table, staging.jdbc_table, keys, batch.columns, quote, nullable)]
+            connection.commit()
+        except BaseException:
+            if not connection.getAutoCommit():
+                connection.rollback()
+            raise
+        finally:
+            connection.setAutoCommit(True)
+            if _has_table(statement, staging.jdbc_table):
+                statement.executeUpdate(f"DROP TABLE {staging.jdbc_table}")
+            statement.close()
+    return LoadReport(target.name, "upsert", before, _count(written), before - deleted + inserted)
+
+
+def _has_table(statement, table: str) -> bool:
+    try:
+        statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+        return True
+    except Py4JJavaError:
+        return False

@@ -13,7 +13,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from pyspark.sql import SparkSession  # noqa: E402
 
 TABLES = ["schools", "code_standards", "coach_cars", "car_filings", "equipment", "equipment_arguments",
-          "equipment_temperature", "equipment_alarms", "coaches", "task_runs", "exam_results"]
+          "equipment_temperature", "equipment_alarms", "coaches", "task_runs", "exam_results", "coach_updates",
+          "terminal_messages"]
 
 
 @pytest.fixture(scope="session")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from steward.operators import relational as rel
+from steward.plans.master_jobs import car_master_spec, master_data_job, master_records
 from steward.sources.readers import read_jdbc
-from steward.sources.sinks import Target, read_target, write_append, write_overwrite
+from steward.sources.sinks import Target, read_target, upsert_statements, write_append, write_overwrite, write_upsert_jdbc
 
 DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -70,29 +72,49 @@ def test_enrich_chain_keys_from_earlier_tables(spark):
     assert got == [(1, "P1", 1, 182), (1, "P2", 1, None), (2, None, 30, None)]
 
 
-def test_jdbc_upsert_through_a_staging_table(spark):
-    from steward.sources.sinks import write_upsert_jdbc
-
+def test_jdbc_upsert_in_one_transaction(spark):
     url = derby_url()
-    base = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, 20, "c")], "ID long, K int, V string")
-    base.write.format("jdbc").option("url", url).option("dbtable", "T").options(**DRIVER).save()
-    batch = spark.createDataFrame([(7, 20, "n1"), (8, 30, "n2")], "ID long, K int, V string")
-
-    def run_in_transaction(statements):
-        # The test drives the embedded database through the JVM's JDBC driver manager.
-        conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
-        try:
-            conn.setAutoCommit(False)
-            stmt = conn.createStatement()
-            for s in statements:
-                stmt.executeUpdate(s)
-            conn.commit()
-        finally:
-            conn.close()
+    base = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "b", 20), (4, "a", None), (5, "b", None)], "ID long, `Key` string, K2 int")
+    types = {"createTableColumnTypes": "`Key` VARCHAR(20)"}
+    base.write.format("jdbc").options(url=url, dbtable="T", **DRIVER, **types).save()
+    batch = spark.createDataFrame([(7, "b", 20), (8, "c", 30), (9, "a", None)], "ID long, `Key` string, K2 int")
+    target = Target(jdbc_url=url, jdbc_table="T", options=DRIVER)
+    for before, after in [(5, 5), (5, 5)]:
+        report = write_upsert_jdbc(spark, batch, target, ["Key", "K2"])
+        assert (report.rows_before, report.rows_written, report.rows_after) == (before, 3, after)
+        got = {tuple(r) for r in read_target(spark, target).collect()}
+        assert got == {(1, "a", 10), (5, "b", None), (7, "b", 20), (8, "c", 30), (9, "a", None)}
+
 
+def test_failed_jdbc_upsert_leaves_the_target(spark):
+    url = derby_url()
+    rows = spark.createDataFrame([(1, "short"), (2, "b")], "ID int, V string")
+    rows.write.format("jdbc").options(url=url, dbtable="T", createTableColumnTypes="V VARCHAR(5)", **DRIVER).save()
     target = Target(jdbc_url=url, jdbc_table="T", options=DRIVER)
-    for _ in range(2):
-        report = write_upsert_jdbc(spark, batch, target, ["K"], "T_STAGING", run_in_transaction)
-        assert report.rows_written == 2
-        got = sorted(tuple(r) for r in read_target(spark, target).collect())
-        assert got == [(1, 10, "a"), (7, 20, "n1"), (8, 30, "n2")]
+    for bad in (spark.createDataFrame([(1, "too long for it")], "ID int, V string"), spark.createDataFrame([(1, 2)], "ID int, NONE int")):
+        with pytest.raises(Exception):
+            write_upsert_jdbc(spark, bad, target, ["ID"])
+        assert {tuple(r) for r in read_target(spark, target).collect()} == {(1, "short"), (2, "b")}
+        tables = read_jdbc(spark, url, query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'", properties=DRIVER)
+        assert [r[0] for r in tables.collect()] == ["T"]
+
+
+def test_upsert_names_are_quoted_for_the_database(spark):
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get("jdbc:mysql://host/db").quoteIdentifier
+    delete, insert = upsert_statements("cars", "cars_new", ["plate", "site"], ["plate", "site", "vin"], quote, nullable={"site"})
+    assert delete == ("DELETE FROM cars WHERE EXISTS (SELECT 1 FROM cars_new WHERE cars_new.`plate` = cars.`plate` AND "
+                      "(cars_new.`site` = cars.`site` OR (cars_new.`site` IS NULL AND cars.`site` IS NULL)))")
+    assert insert == "INSERT INTO cars (`plate`, `site`, `vin`) SELECT `plate`, `site`, `vin` FROM cars_new"
+
+
+def test_master_job_upserts_into_a_relational_table(spark, small_dir):
+    url = derby_url()
+    spec = car_master_spec(small_dir)
+    fresh = master_records(spark, spec)
+    seed = fresh.limit(5).withColumn("vin", F.lit("old")).union(fresh.limit(1).withColumn("car_license", F.lit("elsewhere")))
+    seed.write.format("jdbc").options(url=url, dbtable="CAR_MASTER", createTableColumnTypes="car_license VARCHAR(64)", **DRIVER).save()
+    target = Target(jdbc_url=url, jdbc_table="CAR_MASTER", options=DRIVER)
+    reports = [master_data_job(spark, spec, target, "upsert") for _ in range(2)]
+    assert [r.rows_after for r in reports] == [fresh.count() + 1] * 2 and reports[0].rows_before == 6
+    loaded = {tuple(r) for r in read_target(spark, target).collect()}
+    assert {r for r in loaded if r[0] != "elsewhere"} == {tuple(r) for r in fresh.collect()} and len(loaded) == fresh.count() + 1
