@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from steward.columns import NUMBER
 from steward.functions.datetime import LAYOUTS, LIMITS
 from steward.functions.formats import CASE_FOLDED, EXTENSIONS, PATTERNS
 from steward.functions.idcard import CHECK_CHARACTERS, CHECK_WEIGHTS, ID18_SHAPE
@@ -149,6 +150,54 @@ def _normalize_delimiter() -> str:
     return f"array_join(slice({parts}, 1, CAST({keep} AS INT)), ',')"
 
 
+def _let(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is worked out once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _section_sql(section: str, digits: str, units) -> str:
+    """Value of a section below 10^4 written positionally."""
+    terms = []
+    for unit, weight in zip(units, (1000, 100, 10)):
+        digit = f"regexp_extract({section}, {_lit(f'([{digits[1:]}]?){unit}')}, 1)"
+        value = f"CASE WHEN {digit} = '' THEN 1 ELSE CAST(translate({digit}, {_lit(digits)}, {_lit(ARABIC_DIGITS)}) AS BIGINT) END"
+        terms.append(f"CASE WHEN contains({section}, {_lit(unit)}) THEN ({value}) * {weight} ELSE 0 END")
+    ones = f"regexp_extract({section}, {_lit(f'([{digits[1:]}])$')}, 1)"
+    terms.append(f"CASE WHEN {ones} = '' THEN 0 ELSE CAST(translate({ones}, {_lit(digits)}, {_lit(ARABIC_DIGITS)}) AS BIGINT) END")
+    return " + ".join(f"({t})" for t in terms)
+
+
+def _from_chinese_mode(mode: int) -> str:
+    """Only text that writing the number again gives back is read."""
+    digits, units = (EVERYDAY_DIGITS, EVERYDAY_UNITS) if mode in (1, 3) else (FINANCIAL_DIGITS, FINANCIAL_UNITS)
+    whole, fraction = f"regexp_extract(t, {_lit(f'^{MINUS}?([^{POINT}]*)')}, 1)", f"regexp_extract(t, {_lit(f'{POINT}(.+)$')}, 1)"
+    if mode in (1, 2):
+        groups = _lit("^(?:(.*)亿)?(?:(.*)万)?(.*)$")
+        number = " + ".join(f"{_let(f'regexp_extract({whole}, {groups}, {i})', 's', _section_sql('s', digits, units))} * {weight}"
+                            for i, weight in ((1, 100_000_000), (2, 10_000), (3, 1)))
+        number = f"CAST({number} AS STRING)"
+        fits = "char_length(regexp_extract(v, '[0-9]+', 0)) <= 12"
+    else:
+        number = f"regexp_replace(translate({whole}, {_lit(digits)}, {_lit(ARABIC_DIGITS)}), {_lit('^0+(?=.)')}, '')"
+        fits = "true"
+    arabic = (f"concat(CASE WHEN startswith(t, {_lit(MINUS)}) THEN '-' ELSE '' END, {number}, CASE WHEN {fraction} = '' THEN '' "
+              f"ELSE concat('.', translate({fraction}, {_lit(digits)}, {_lit(ARABIC_DIGITS)})) END)")
+    again = f"CASE WHEN {fits} AND v RLIKE {_lit(r'^-?[0-9]+([.][0-9]+)?$')} AND ({_to_chinese_mode(mode)}) = t THEN v END"
+    return _let("trim(v)", "t", _let(arabic, "v", again))
+
+
+def _subtract() -> str:
+    value = "try_cast(a AS DECIMAL(38, 18)) - try_cast(b AS DECIMAL(38, 18))"
+    cases = " ".join(f"WHEN {p} THEN CAST(CAST(round({value}, {p}) AS DECIMAL(38, {p})) AS STRING)" for p in range(7))
+    return f"CASE places {cases} ELSE raise_error('places must be between 0 and 6') END"
+
+
+def _bin_ranges() -> str:
+    inside = "x >= lows[i] AND (x < highs[i] OR (i = size(labels) - 1 AND x = highs[i]))"
+    place = f"get(filter(sequence(0, size(labels) - 1), i -> {inside}), 0)"
+    return _let("try_cast(v AS DECIMAL(38, 18))", "x", f"coalesce(get(labels, {place}), other)")
+
+
 # name: (parameters, return type, body)
 FUNCTIONS: dict[str, tuple[str, str, str]] = {
     # masking
@@ -220,6 +269,20 @@ FUNCTIONS: dict[str, tuple[str, str, str]] = {
                             f"CASE mode WHEN 1 THEN {_to_chinese_mode(1)} WHEN 2 THEN {_to_chinese_mode(2)} "
                             f"WHEN 3 THEN {_to_chinese_mode(3)} WHEN 4 THEN {_to_chinese_mode(4)} "
                             f"ELSE raise_error('numeral mode must be 1, 2, 3 or 4') END"),
+    "numerals_from_chinese": ("v STRING, mode INT", "STRING",
+                              f"CASE mode WHEN 1 THEN {_from_chinese_mode(1)} WHEN 2 THEN {_from_chinese_mode(2)} "
+                              f"WHEN 3 THEN {_from_chinese_mode(3)} WHEN 4 THEN {_from_chinese_mode(4)} "
+                              f"ELSE raise_error('numeral mode must be 1, 2, 3 or 4') END"),
+    "merge_columns": ("parts ARRAY<STRING>, connectors ARRAY<STRING>", "STRING",
+                      f"CASE WHEN NOT exists(parts, p -> p IS NULL) THEN array_join(zip_with(parts, connectors, "
+                      f"(p, v) -> concat(p, CASE WHEN {BLANK} THEN '' ELSE v END)), '') END"),
+    "subtract": ("a STRING, b STRING, places INT", "STRING", _subtract()),
+    # mapping: the first set or range that holds the value gives its label
+    "map_value_sets": ("v STRING, sets ARRAY<STRING>, labels ARRAY<STRING>, other STRING", "STRING",
+                       "coalesce(get(labels, get(filter(sequence(0, size(sets) - 1), "
+                       "i -> array_contains(split(sets[i], ';'), v)), 0)), other)"),
+    "bin_ranges": ("v STRING, lows ARRAY<DECIMAL(38, 18)>, highs ARRAY<DECIMAL(38, 18)>, labels ARRAY<STRING>, other STRING",
+                   "STRING", _bin_ranges()),
     # checks: true when the value fails
     "fails_complete": ("v STRING", "BOOLEAN", "v IS NULL OR char_length(v) = 0"),
     "fails_length": ("v STRING, min_len INT, max_len INT", "BOOLEAN",
@@ -227,10 +290,9 @@ FUNCTIONS: dict[str, tuple[str, str, str]] = {
                      "ELSE v IS NULL OR coalesce(char_length(v) < nullif(min_len, 0), false) "
                      "OR coalesce(char_length(v) > nullif(max_len, 0), false) END"),
     "fails_range": ("v STRING, min_value DOUBLE, max_value DOUBLE", "BOOLEAN",
-                    "CASE WHEN coalesce(min_value, 0) = 0 AND coalesce(max_value, 0) = 0 THEN false "
-                    "ELSE try_cast(v AS DOUBLE) IS NULL OR isnan(try_cast(v AS DOUBLE)) "
-                    "OR coalesce(try_cast(v AS DOUBLE) < min_value, false) "
-                    "OR coalesce(try_cast(v AS DOUBLE) > max_value, false) END"),
+                    "CASE WHEN coalesce(min_value, 0) = 0 AND coalesce(max_value, 0) = 0 THEN false ELSE " + _let(
+                        f"CASE WHEN v RLIKE {_lit(NUMBER)} THEN try_cast(v AS DOUBLE) END", "x",
+                        "x IS NULL OR coalesce(x < min_value, false) OR coalesce(x > max_value, false)") + " END"),
     "fails_pattern": ("v STRING, regex STRING", "BOOLEAN",
                       "CASE WHEN regex IS NULL OR regex = '' THEN false "
                       "ELSE v IS NULL OR NOT v RLIKE concat('\\\\A(?:', regex, ')\\\\z') END"),
@@ -242,6 +304,10 @@ FUNCTIONS: dict[str, tuple[str, str, str]] = {
                        "a IS NULL OR b IS NULL OR "
                        "date_from_unix_date(CAST(floor((unix_micros(a) + 28800000000) / 86400000000) AS INT)) <> "
                        "date_from_unix_date(CAST(floor((unix_micros(b) + 28800000000) / 86400000000) AS INT))"),
+    "fails_time_order": ("a TIMESTAMP, symbol STRING, b TIMESTAMP", "BOOLEAN",
+                         "a IS NULL OR b IS NULL OR NOT CASE symbol WHEN '<' THEN a < b WHEN '>' THEN a > b "
+                         "ELSE floor((unix_micros(a) + 28800000000) / 86400000000) "
+                         "= floor((unix_micros(b) + 28800000000) / 86400000000) END"),
     "matches_format": ("v STRING, name STRING", "BOOLEAN", _formats()),
 }
 

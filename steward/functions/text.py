@@ -276,3 +276,8 @@ def normalize_delimiter(c, separator_regex: str, limit: int = 0) -> Column:
     nonempty_from_end = F.array_position(F.reverse(F.transform(parts, lambda p: p != "")), True)
     keep = F.when(nonempty_from_end == 0, F.lit(0)).otherwise(F.size(parts) - nonempty_from_end + 1)
     return F.array_join(F.slice(parts, F.lit(1), keep.cast("int")), ",")
+
+
+def subtract(a, b, places: int) -> Column:
+    """``a`` minus ``b`` as exact decimal text, rounded half up to ``places``; NULL if either is no number."""
+    return F.round(as_decimal(a) - as_decimal(b), places).cast(f"decimal(38,{places})").cast("string")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from steward.functions import checks, formats, idcard, masking, numerals, text
 from steward.functions import datetime as dtf
 from steward.functions.sql import FUNCTIONS, register_sql_functions
+from steward.operators.relational import bin_ranges, map_value_sets
 from steward.sources.readers import read_table
 
 CASES = [
@@ -41,6 +42,12 @@ CASES = [
     ("gov_numerals_to_chinese(coach_id % 100000, 1)", lambda: numerals.numerals_to_chinese(F.col("coach_id") % 100000, 1)),
     ("gov_numerals_to_chinese(coach_id % 100000, 2)", lambda: numerals.numerals_to_chinese(F.col("coach_id") % 100000, 2)),
     ("gov_numerals_to_chinese(coach_id % 1000, 3)", lambda: numerals.numerals_to_chinese(F.col("coach_id") % 1000, 3)),
+    *[(f"gov_numerals_from_chinese(gov_numerals_to_chinese(coach_id * 7919 % 1000000000, {m}), {m})",
+       lambda m=m: (F.col("coach_id") * 7919 % 1000000000).cast("string")) for m in (1, 2, 3, 4)],
+    ("gov_numerals_from_chinese(name, 1)", lambda: numerals.numerals_from_chinese("name", 1)),
+    ("gov_merge_columns(array(name, gender, phone), array('-', ' ', '/'))",
+     lambda: text.merge_columns([("name", "-"), ("gender", " "), ("phone", "/")])),
+    ("gov_subtract(hire_date, coach_id / 7, 3)", lambda: text.subtract("hire_date", F.col("coach_id") / 7, 3)),
     ("gov_fails_complete(name)", lambda: checks.fails_complete("name")),
     ("gov_fails_length(name, 2, 4)", lambda: checks.fails_length("name", 2, 4)),
     ("gov_fails_range(hire_date, 1, 2020)", lambda: checks.fails_range("hire_date", 1, 2020)),
@@ -80,6 +87,35 @@ def test_sql_same_day_check(spark, odd_dir):
     assert all(r.s == r.c for r in got)
 
 
+NUMBERS = ["1", "1.5", "-3", " 4 ", "36.5d", "", None, "NaN", "10", "20", "30", "1e1", "0", "x"]
+
+
+def test_sql_ranges_sets_and_differences(spark):
+    register_sql_functions(spark)
+    df = spark.createDataFrame([(v,) for v in NUMBERS], "v string")
+    ranges = [(0, 10, "low"), (10, 20, "mid"), (20, 30, "high")]
+    lows, highs, labels = (", ".join(repr(r[i]) for r in ranges) for i in range(3))
+    sets = [("1;x", "one"), ("10;1;", "ten")]
+    got = bin_ranges(map_value_sets(df, "v", sets, "none", "set_c"), "v", ranges, "none", "range_c").select(
+        "*", F.expr("gov_map_value_sets(v, array('1;x', '10;1;'), array('one', 'ten'), 'none')").alias("set_s"),
+        F.expr(f"gov_bin_ranges(v, array({lows}), array({highs}), array({labels}), 'none')").alias("range_s"),
+        F.expr("gov_fails_range(v, 1, 20)").alias("fails_s"), checks.fails_range("v", 1, 20).alias("fails_c"),
+        F.expr("gov_subtract(v, '0.25', 1)").alias("minus_s"), text.subtract("v", F.lit("0.25"), 1).alias("minus_c")).collect()
+    assert not [r for r in got if (r.set_s, r.range_s, r.fails_s, r.minus_s) != (r.set_c, r.range_c, r.fails_c, r.minus_c)]
+    by = {r.v: r for r in got}
+    assert (by["30"].range_s, by["20"].range_s, by["36.5d"].fails_s, by["1"].minus_s, by["x"].set_s) == ("high", "high", True, "0.8", "one")
+
+
+def test_sql_strict_time_order(spark, odd_dir):
+    register_sql_functions(spark)
+    a = read_table(spark, odd_dir, "equipment_alarms")
+    t = a.schema["trigger_time"].dataType
+    for symbol in "<>=":
+        got = a.select(F.expr(f"gov_fails_time_order(recover_time, '{symbol}', trigger_time)").alias("s"),
+                       checks.fails_time_order("recover_time", symbol, "trigger_time", t, t).alias("c")).collect()
+        assert all(r.s == r.c for r in got) and {r.s for r in got} == {True, False}
+
+
 def test_sql_function_with_bad_mode_raises(spark, coaches):
     with pytest.raises(Exception):
         coaches.select(F.expr("gov_mask_national_id(id_card, 7)")).collect()
