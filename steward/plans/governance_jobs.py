@@ -16,6 +16,7 @@ from steward.operators.conform import Contract, StandardRule, TargetColumn, conf
 from steward.operators.masking import MaskRule, mask
 from steward.operators.ranking import dedup_by_date, dedup_by_length, dedup_by_number, keep_first, lag_difference, \
     with_row_id
+from steward.operators.versions import compare_versions
 from steward.plans import governance as gov
 from steward.session import fresh_path
 from steward.sources.readers import read_table
@@ -170,6 +171,20 @@ def coach_roster_publish(spark: SparkSession, data_dir: str, roster: DataFrame |
     return read_target(spark, version)
 
 
+def coach_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coaches whose published roster row changes when the second load of the register is upserted.
+
+    Of several rows for one coach in the second load the newest counts. Only published values are
+    compared, so what cleaning and masking hide is no change, and nothing unmasked is kept.
+    """
+    before = coach_roster_publish(spark, data_dir)
+    latest = keep_first(read_table(spark, data_dir, "coach_updates"), ["coach_id"], [F.desc("gmt_modify"), F.desc("update_id")])
+    version = Target(path=fresh_path(spark, "coach_roster"))
+    write_upsert(spark, before, publish_roster_rows(latest), ["coach_id"], version)
+    touched = read_target(spark, version).join(latest.select("coach_id"), "coach_id", "left_semi")
+    return compare_versions(before, touched, ["coach_id"], ROSTER_COLUMNS[1:], removed=False)
+
+
 # ---------------------------------------------------------------- copying a document collection
 
 

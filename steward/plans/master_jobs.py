@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steward.operators.master import MasterField, build_master
+from steward.operators.ranking import keep_first
 from steward.operators.relational import JoinSpec
 from steward.session import fresh_path, shared_dir
 from steward.sources.readers import read_table
@@ -92,15 +93,77 @@ def car_master_spec(data_dir: str) -> MasterSpec:
     )
 
 
+def _build(spark: SparkSession, spec: MasterSpec, name: str, target: Target | None, mode: str) -> DataFrame:
+    """Load a master table and read it back; each load adds a row to ``<name>_audit`` in the shared folder."""
+    target = target or Target(path=fresh_path(spark, name))
+    version = Target(path=fresh_path(spark, name)) if mode == "upsert" and not target.jdbc_url else None
+    report = master_data_job(spark, spec, target, mode, version)
+    audit_frame(spark, [report]).write.mode("append").parquet(f"{shared_dir(spark)}/steward/{name}_audit")
+    return read_target(spark, version or target)
+
+
 def car_master_build(spark: SparkSession, data_dir: str, target: Target | None = None,
                      mode: str = "overwrite") -> DataFrame:
     """Master car records per plate, loaded to the master table and read back.
 
-    An upsert writes a new version of the table, which is the one returned. Each load adds a row to
-    the audit table ``car_master_audit`` in the shared folder.
+    An upsert into a table of files writes a new version, which is the one returned.
     """
-    target = target or Target(path=fresh_path(spark, "car_master"))
-    version = Target(path=fresh_path(spark, "car_master")) if mode == "upsert" else None
-    report = master_data_job(spark, car_master_spec(data_dir), target, mode, version)
-    audit_frame(spark, [report]).write.mode("append").parquet(f"{shared_dir(spark)}/steward/car_master_audit")
-    return read_target(spark, version or target)
+    return _build(spark, car_master_spec(data_dir), "car_master", target, mode)
+
+
+def installation_spec(data_dir: str) -> MasterSpec:
+    """Terminals with the car they were installed in: settings first, then the terminal, the register and the filings."""
+    def source(alias: str, table: str, columns: list[str], left: str | None = None, right: str | None = None) -> Source:
+        return Source(alias, lambda s: read_table(s, data_dir, table, columns), left, right)
+
+    return MasterSpec(
+        left=source("A", "equipment_arguments", ["id", "equipment_id", "car_license", "upload_interval"]),
+        rights=[source("E", "equipment", ["id", "equipment_no", "school_code"], "equipment_id", "id"),
+                source("C", "coach_cars", ["id", "car_license", "vin", "school_code"], "car_license", "car_license"),
+                source("F", "car_filings", ["filing_id", "car_license", "vin", "school_code"], "car_license", "car_license")],
+        fields=[MasterField("equipment_id", ["A^equipment_id"]), MasterField("car_license", ["A^car_license"]),
+                MasterField("equipment_no", ["E^equipment_no"]), MasterField("vin", ["C^vin", "F^vin"]),
+                MasterField("school_code", ["C^school_code", "F^school_code", "E^school_code"]),
+                MasterField("upload_interval", ["A^upload_interval"])],
+        keys=["equipment_id", "car_license"])
+
+
+def terminal_installation_master(spark: SparkSession, data_dir: str, target: Target | None = None, mode: str = "overwrite") -> DataFrame:
+    """One master record per terminal and car; all fields of a record come from one combination of its sources."""
+    return _build(spark, installation_spec(data_dir), "terminal_installations", target, mode)
+
+
+# ---------------------------------------------------------------- where the sources disagree
+
+CAR_FACTS = ["vin", "plate_color_name", "model_id", "school_code"]
+
+
+def _latest_facts(cars: DataFrame, newest: list[Column], side: str) -> DataFrame:
+    """Each plate's newest row as ``(plate, fact, <side>_value)``, without surrounding white space and in upper case."""
+    plain = lambda c: F.nullif(F.upper(F.regexp_replace(F.col(c).cast("string"), r"^\p{javaWhitespace}+|\p{javaWhitespace}+$", "")), F.lit(""))
+    latest = keep_first(cars.withColumn("plate", plain("car_license")).where("plate is not null"), ["plate"], newest)
+    facts = F.explode(F.array(*[F.struct(F.lit(c).alias("fact"), plain(c).alias("value")) for c in CAR_FACTS])).alias("f")
+    return latest.select("plate", facts).select("plate", "f.fact", F.col("f.value").alias(f"{side}_value"))
+
+
+def car_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts on which the newest rows of the car register and of the regulator's filings disagree, one row per plate and fact."""
+    register = _latest_facts(read_table(spark, data_dir, "coach_cars"), [F.desc("gmt_modify"), F.desc("id")], "register")
+    filings = _latest_facts(read_table(spark, data_dir, "car_filings"), [F.desc("filed_at"), F.desc("filing_id")], "filing")
+    return register.join(filings, ["plate", "fact"]).where("register_value != filing_value")
+
+
+CAR_SOURCE_CONFLICTS_SQL = """
+WITH c AS (
+  SELECT * FROM (SELECT *, upper(trim(car_license)) AS plate, row_number() OVER (PARTITION BY upper(trim(car_license)) ORDER BY gmt_modify DESC, id DESC) AS n
+                 FROM coach_cars WHERE trim(car_license) != '') WHERE n = 1),
+f AS (
+  SELECT * FROM (SELECT *, upper(trim(car_license)) AS plate, row_number() OVER (PARTITION BY upper(trim(car_license)) ORDER BY filed_at DESC, filing_id DESC) AS n
+                 FROM car_filings WHERE trim(car_license) != '') WHERE n = 1),
+b AS (
+  SELECT c.plate, unnest(['vin', 'plate_color_name', 'model_id', 'school_code']) AS fact,
+         unnest([upper(trim(c.vin)), upper(trim(c.plate_color_name)), upper(trim(c.model_id)), CAST(c.school_code AS VARCHAR)]) AS register_value,
+         unnest([upper(trim(f.vin)), upper(trim(f.plate_color_name)), upper(trim(f.model_id)), CAST(f.school_code AS VARCHAR)]) AS filing_value
+  FROM c JOIN f ON f.plate = c.plate)
+SELECT * FROM b WHERE register_value != '' AND filing_value != '' AND register_value != filing_value
+"""

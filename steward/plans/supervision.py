@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steward.columns import as_double, utc_date
+from steward.functions.sql import register_sql_functions
+from steward.operators.relational import run_sql
 from steward.sources.readers import read_table
 
 
@@ -296,3 +298,47 @@ SELECT equipment_id, COUNT(*) AS readings,
        MAX(epoch_us(gmt_create) - epoch_us(trigger_time)) / 3600000000.0 AS max_late_hours
 FROM r GROUP BY equipment_id
 """
+
+
+ALARM_RESPONSE_REPORT = r"""
+WITH per_terminal AS (
+  SELECT equipment_id, gov_map_value_sets(alarm_type, array('camera;power;storage', 'gps'), array('hardware', 'signal'), 'other') AS fault_group,
+         CASE WHEN gov_fails_time_order(trigger_time, '<', recover_time) THEN 'unconfirmed'
+              ELSE gov_bin_ranges(CAST(gov_subtract(unix_micros(recover_time), unix_micros(trigger_time), 0) AS BIGINT) div 60000000,
+                                  array(0, 60), array(60, 1440), array('hour', 'day'), 'late') END AS response,
+         count(*) AS alarms
+  FROM alarms GROUP BY ALL),
+graded AS (
+  SELECT school_code, CASE WHEN grade RLIKE '\\A[0-9]+\\z' THEN grade
+                           ELSE gov_numerals_from_chinese(regexp_extract(grade, '\\A(.+)级\\z', 1), 1) END AS grade_num
+  FROM schools)
+SELECT grade_num, fault_group, response, sum(alarms) AS alarms
+FROM per_terminal LEFT JOIN terminals ON terminals.id = equipment_id LEFT JOIN graded USING (school_code)
+GROUP BY grade_num, fault_group, response
+"""
+
+
+def alarm_response_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast alarms are resolved, per grade of the terminal's school and kind of fault: a report in SQL.
+
+    The SQL calls the cleaning and mapping rules as session functions.
+    """
+    register_sql_functions(spark)
+    return run_sql(spark, ALARM_RESPONSE_REPORT, {
+        "alarms": read_table(spark, data_dir, "equipment_alarms"), "terminals": read_table(spark, data_dir, "equipment", ["id", "school_code"]),
+        "schools": read_table(spark, data_dir, "schools", ["school_code", "grade"])})
+
+
+ALARM_RESPONSE_BY_GRADE_SQL = r"""
+WITH a AS (
+  SELECT equipment_id, CASE WHEN alarm_type IN ('camera', 'power', 'storage') THEN 'hardware' WHEN alarm_type = 'gps' THEN 'signal' ELSE 'other' END AS fault_group,
+         (epoch_us(recover_time) - epoch_us(trigger_time)) // 60000000 AS minutes, recover_time > trigger_time AS resolved
+  FROM equipment_alarms),
+numerals AS (SELECT i, CASE WHEN i >= 10 THEN ['一', '二', '三', '四', '五', '六', '七', '八', '九'][i // 10] || '十' ELSE '' END
+                       || COALESCE(['一', '二', '三', '四', '五', '六', '七', '八', '九'][i % 10], '') || '级' AS written FROM range(1, 100) t(i)),
+g AS (SELECT school_code, CASE WHEN regexp_full_match(grade, '[0-9]+') THEN grade ELSE CAST(i AS VARCHAR) END AS grade_num
+      FROM schools LEFT JOIN numerals ON written = grade)
+SELECT grade_num, fault_group, CASE WHEN resolved IS NOT TRUE THEN 'unconfirmed' WHEN minutes < 60 THEN 'hour' WHEN minutes <= 1440 THEN 'day' ELSE 'late' END AS response,
+       COUNT(*) AS alarms
+FROM a LEFT JOIN equipment e ON e.id = a.equipment_id LEFT JOIN g USING (school_code) GROUP BY 1, 2, 3
+"""
