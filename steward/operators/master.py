@@ -43,24 +43,23 @@ def build_master(main: DataFrame, main_alias: str, rights: Sequence[JoinSpec], f
                  keys: Sequence[str], tie_break: Sequence[Column] = ()) -> DataFrame:
     """Star of left joins, then first-valued sources, then one record per master key.
 
-    When the master key is the main table's join key for every right table, each
-    input is first cut to one row per key (a partial top-1 before any shuffle), so a
-    key repeated on several sides never multiplies into all its combinations; the
-    survivor is still one whole combination of that key. Otherwise one combination per
-    whole key is kept, whether or not the key's columns are master fields.
+    Every right table is first cut to one row per join key (a partial top-1 before any
+    shuffle), and so is the main table to one row per master key if that key holds all
+    join keys. A key repeated on several sides then never multiplies into all its
+    combinations, and the survivor is still one whole combination of its key. Without a
+    master key all combinations stay.
     """
     require_columns(main, [r.left_field for r in rights])
-    join_keys = {r.left_field for r in rights}
-    single_key = len(keys) == 1 and join_keys <= {keys[0]}
-    if single_key:
-        main = keep_first(main, [keys[0]], list(tie_break) or [col(c) for c in main.columns[:1]])
-        rights = [JoinSpec(keep_first(r.frame, [r.right_field], [col(c) for c in r.frame.columns[:1]]),
-                           r.alias, r.left_field, r.right_field) for r in rights]
+    if not [k for k in keys if k != "id"]:
+        return pick_sources(integrate(main, main_alias, rights), fields)
+    rights = [JoinSpec(keep_first(r.frame, [r.right_field], [col(c) for c in r.frame.columns[:1]]),
+                       r.alias, r.left_field, r.right_field) for r in rights]
+    if {r.left_field for r in rights} <= set(keys):
+        main = dedup_master(main, keys, list(tie_break) or [col(c) for c in main.columns[:1]])
+        return pick_sources(integrate(main, main_alias, rights), fields)
     joined = integrate(main, main_alias, rights)
-    if not single_key:
-        named = joined.select("*", *[col(qualified(main_alias, k)).alias(k) for k in keys])
-        joined = dedup_master(named, keys, [col(c) for c in joined.columns])
-    return pick_sources(joined, fields)
+    named = joined.select("*", *[col(qualified(main_alias, k)).alias(k) for k in keys])
+    return pick_sources(dedup_master(named, keys, [col(c) for c in joined.columns]), fields)
 
 
 def dedup_master(df: DataFrame, keys: Sequence[str], tie_break: Sequence[Column]) -> DataFrame:

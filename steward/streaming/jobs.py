@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -33,13 +33,18 @@ ALARM_SCHEMA = _schema(
     ("remark", StringType()))
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int = 1,
+def read_stream(spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
-    """A stream of the files arriving in ``source_dir`` (oldest first), read with a declared schema."""
-    return (spark.readStream.format(fmt).schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .load(source_dir))
+    """A stream of the files arriving in ``source_dir``, read with a declared schema.
+
+    A batch takes all files that have arrived, so rows that arrived together are read together however
+    they are stored. Give ``max_files_per_trigger`` only if each file's rows arrived before those of the
+    next: a watermark moves on after each batch and would pass rows in files still to come.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(source_dir)
 
 
 @dataclass(frozen=True)
@@ -98,18 +103,22 @@ def hourly_max(stream: DataFrame, target_dir: str, late_dir: str, checkpoint_dir
     return q_windows, q_late
 
 
+def _open_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Groups that a query's aggregation still holds, with their key and value."""
+    meta = spark.read.format("state-metadata").load(checkpoint_dir)
+    ops = [r.operatorId for r in meta.where(F.col("operatorName").contains("Save")).select("operatorId").collect()]
+    if len(ops) != 1:
+        raise RuntimeError(f"expected one aggregation state operator, found {ops}")
+    return spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint_dir)
+
+
 def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Windows still held in state (not yet emitted), read from the checkpoint of ``hourly_max``.
 
     At the end of a bounded input these are the windows the watermark has not passed;
     together with the emitted windows they give the complete result, each window once.
     """
-    cp = f"{checkpoint_dir}/windows"
-    meta = spark.read.format("state-metadata").load(cp)
-    ops = [r.operatorId for r in meta.where(F.col("operatorName").contains("Save")).select("operatorId").collect()]
-    if len(ops) != 1:
-        raise RuntimeError(f"expected one aggregation state operator, found {ops}")
-    state = spark.read.format("statestore").option("operatorId", ops[0]).load(cp)
+    state = _open_state(spark, f"{checkpoint_dir}/windows")
     return state.select(F.col("key.car_license").alias("car_license"),
                         F.col("key.window.start").alias("window_start"),
                         F.col("value.count").alias("readings"), F.col("value.max").alias("max_temp"))
@@ -145,6 +154,39 @@ def alarm_counts(stream: DataFrame, target_dir: str, checkpoint_dir: str, trigge
     return trigger.apply(writer).start()
 
 
+#: An alarm this long after the one before, or sooner, continues an episode: less than 24 hours.
+EPISODE_GAP_MICROS = 24 * 3_600_000_000 - 1
+
+
+def _episode(session: str) -> list[Column]:
+    """First and last alarm of a session, which ends one gap after its last event."""
+    last = F.timestamp_micros(F.unix_micros(f"{session}.end") - EPISODE_GAP_MICROS)
+    return [F.col(f"{session}.start").alias("episode_start"), last.alias("episode_end")]
+
+
+def alarm_episodes(stream: DataFrame, target_dir: str, checkpoint_dir: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Join a terminal's repeated alarms of one type into episodes, each written once it can no longer grow.
+
+    An alarm less than 24 hours after the one before it continues the episode. The stream comes in order of
+    ``trigger_time``. State holds one entry per open episode, however long it lasts.
+    """
+    episodes = (stream.withWatermark("trigger_time", "0 seconds")
+                .groupBy(F.session_window("trigger_time", f"{EPISODE_GAP_MICROS} microseconds"), "equipment_id", "alarm_type")
+                .agg(F.count(F.lit(1)).alias("alarms"), F.max("alarm_level").alias("top_level"))
+                .select("equipment_id", "alarm_type", *_episode("session_window"), "alarms", "top_level"))
+    return _sink(episodes, target_dir, checkpoint_dir, trigger)
+
+
+def open_episodes(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Episodes of ``alarm_episodes`` that may still grow, read from its checkpoint.
+
+    At the end of a bounded input they complete the result, each episode once.
+    """
+    state = _open_state(spark, checkpoint_dir)
+    return state.select(F.col("key.equipment_id").alias("equipment_id"), F.col("key.alarm_type").alias("alarm_type"),
+                        *_episode("value.session_window"), F.col("value.count").alias("alarms"), F.col("value.max").alias("top_level"))
+
+
 def run_until_idle(*queries: StreamingQuery) -> None:
     """Wait for available-now queries to finish; raise if any failed."""
     for q in queries:
