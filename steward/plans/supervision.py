@@ -150,11 +150,10 @@ def overheated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings hotter than the threshold in their terminal's current settings."""
     s = (current_settings(spark, data_dir).where(F.col("temp_threshold").isNotNull())
          .select(F.col("equipment_id").alias("terminal"), F.col("temp_threshold").alias("threshold")))
-    r = (readings(spark, data_dir, "car_license", "equipment_id", "temperature")
-         .select("id", "car_license", "equipment_id", as_double("temperature").alias("temp_value"))
-         .where(F.col("temp_value").isNotNull()))
-    return (r.join(s, r.equipment_id == s.terminal, "inner").where(F.col("temp_value") > F.col("threshold"))
-            .select("id", "car_license", "equipment_id", "temp_value", "threshold"))
+    r = (read_table(spark, data_dir, "equipment_temperature", ["id", "car_license", "equipment_id", "temperature"])
+         .withColumn("temp_value", as_double("temperature")))
+    hot = r.join(s, r.equipment_id == s.terminal).where(F.col("temp_value") > F.col("threshold"))
+    return hot.distinct().select("id", "car_license", "equipment_id", "temp_value", "threshold")  # copies are few by now
 
 
 OVERHEATED_READINGS_SQL = """

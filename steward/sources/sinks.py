@@ -125,6 +125,12 @@ def _rows(spark: SparkSession, target: Target) -> int | None:
     return read_target(spark, target).count() if exists(spark, target) else 0
 
 
+def _files(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and a function that makes its path objects."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return paths(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), paths
+
+
 def write_overwrite(spark: SparkSession, batch: DataFrame, target: Target,
                     keep_definition: bool = True) -> LoadReport:
     """Truncate and load. An empty batch leaves the target untouched.
@@ -132,18 +138,39 @@ def write_overwrite(spark: SparkSession, batch: DataFrame, target: Target,
     With ``keep_definition`` the batch is cast to the existing target's columns and
     types, so the target keeps its definition.
 
-    The batch is computed once, into a folder of its own under the shared folder, and
-    copied from there. A batch that fails half-way leaves the target as it was.
+    A table of files is written once, to a new folder beside the target, which then takes the target's
+    place by renaming: a batch that fails half-way leaves the target as it was. The version before stays
+    as ``<target>.replaced-<id>`` for whoever keeps or clears old versions. A batch for a relational table
+    is computed into the shared folder first and copied from there.
     """
     before = _rows(spark, target)
-    if keep_definition and target.jdbc_url is None and exists(spark, target):
+    if target.jdbc_url is not None:
+        with scratch(spark, "batch") as keep:
+            ready = keep(batch)
+            n = ready.count()
+            if n:
+                _save(ready, target, "overwrite")
+        return LoadReport(target.name, "overwrite", before, n, n or before)
+    there = exists(spark, target)
+    if keep_definition and there:
         batch = conform_to(batch, read_target(spark, target).schema)
-    with scratch(spark, "batch") as keep:
-        ready = keep(batch)
-        n = ready.count()
-        if n:
-            _save(ready, target, "overwrite")
-    return LoadReport(target.name, "overwrite", before, n, n or before)
+    run, place = uuid.uuid4().hex[:12], target.path.rstrip("/")
+    files, path = _files(spark, place)
+    n = 0
+    try:
+        observed, written = _observed(batch, "written")
+        _save(observed, replace(target, path=f"{place}.new-{run}"), "error")
+        n = _count(written)
+    finally:
+        if not n:
+            files.delete(path(f"{place}.new-{run}"), True)
+    if not n:
+        return LoadReport(target.name, "overwrite", before, 0, before)
+    moves = [(place, f"{place}.replaced-{run}")] if files.exists(path(place)) else []
+    for source, goal in [*moves, (f"{place}.new-{run}", place)]:
+        if not files.rename(path(source), path(goal)):
+            raise OSError(f"could not rename {source} to {goal}")
+    return LoadReport(target.name, "overwrite", before, n, n)
 
 
 def write_append(spark: SparkSession, batch: DataFrame, target: Target) -> LoadReport:
