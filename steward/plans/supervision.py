@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from steward.columns import as_double, utc_date
 from steward.functions.sql import register_sql_functions
 from steward.operators.relational import run_sql
+from steward.operators.timelines import running_total
 from steward.sources.readers import read_table
 
 
@@ -341,3 +342,76 @@ SELECT grade_num, fault_group, CASE WHEN resolved IS NOT TRUE THEN 'unconfirmed'
        COUNT(*) AS alarms
 FROM a LEFT JOIN equipment e ON e.id = a.equipment_id LEFT JOIN g USING (school_code) GROUP BY 1, 2, 3
 """
+
+
+def project_run_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most scheduler runs in progress at the same time and the time with any, per project and for all together.
+
+    Each instant at which runs start or end changes the number in progress. A group's changes add up to
+    0, so one running total over all groups gives the number within each.
+    """
+    runs = read_table(spark, data_dir, "task_runs", ["project_id", "start_time", "end_time"])
+    ran = runs.where("end_time > start_time")
+    both = F.array(F.struct(F.lit(0).alias("overall"), "project_id"), F.struct(F.lit(1).alias("overall"), F.lit(None).cast("int").alias("project_id")))
+    ends = F.array(F.struct(F.unix_micros("start_time").alias("ts"), F.lit(1).alias("change")), F.struct(F.unix_micros("end_time").alias("ts"), F.lit(-1).alias("change")))
+    changes = (ran.select("start_time", "end_time", F.inline(both)).select("overall", "project_id", F.inline(ends))
+               .groupBy("overall", "project_id", "ts").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started")))
+    line = running_total(changes, [F.col("overall"), F.col("project_id"), F.col("ts")], "change", "before").withColumn("now", F.col("before") + F.col("change"))
+    peak = F.max(F.struct(F.col("now").alias("runs"), (-F.col("ts")).alias("ts")))  # the earliest of equal peaks
+    busy = F.sum(F.when(F.col("now") == 0, F.col("ts")).when(F.col("before") == 0, -F.col("ts")).otherwise(0))
+    found = line.groupBy("overall", "project_id").agg(F.sum("started").alias("runs"), peak.alias("peak"), (busy / 1_000_000).alias("busy_seconds"))
+    groups = runs.select(F.lit(0).alias("overall"), "project_id").distinct().union(spark.range(1).selectExpr("1", "CAST(NULL AS INT)"))
+    same = (groups.overall == found.overall) & groups.project_id.eqNullSafe(found.project_id)
+    return groups.join(found, same, "left").select(
+        groups.project_id, F.coalesce("runs", F.lit(0)).alias("runs"), F.coalesce("peak.runs", F.lit(0)).alias("peak_runs"),
+        F.timestamp_micros(-F.col("peak.ts")).alias("peak_start"), F.coalesce("busy_seconds", F.lit(0.0)).alias("busy_seconds"))
+
+
+PROJECT_RUN_PEAKS_SQL = """
+WITH g AS (SELECT DISTINCT 0 AS overall, project_id FROM task_runs UNION ALL SELECT 1, NULL),
+t AS (SELECT g.overall, g.project_id, epoch_us(start_time) AS s, epoch_us(end_time) AS e FROM g JOIN task_runs r ON (overall = 1 OR r.project_id = g.project_id)
+      WHERE end_time > start_time),
+c AS (SELECT overall, project_id, ts, SUM(d) AS d FROM (SELECT overall, project_id, s AS ts, 1 AS d FROM t UNION ALL SELECT overall, project_id, e, -1 FROM t) GROUP BY ALL),
+l AS (SELECT *, SUM(d) OVER w AS n, lead(ts) OVER w AS later FROM c WINDOW w AS (PARTITION BY overall, project_id ORDER BY ts)),
+p AS (SELECT overall, project_id, MAX(n) AS peak, arg_min(ts, (-n, ts)) AS at_us, SUM(CASE WHEN n > 0 THEN later - ts ELSE 0 END) / 1000000.0 AS busy FROM l GROUP BY ALL)
+SELECT g.project_id, (SELECT COUNT(*) FROM t WHERE t.overall = g.overall AND t.project_id IS NOT DISTINCT FROM g.project_id) AS runs,
+       CAST(COALESCE(peak, 0) AS BIGINT) AS peak_runs, make_timestamptz(at_us) AS peak_start, COALESCE(busy, 0) AS busy_seconds
+FROM g LEFT JOIN p ON p.overall = g.overall AND p.project_id IS NOT DISTINCT FROM g.project_id
+"""
+
+
+def regional_supervision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schools, coaches, terminals, alarms and exams per county, with subtotals per city, province and overall.
+
+    Everything is counted per school first, so the subtotals add up one row per school. ``level`` is 3 for
+    counties down to 0 for the whole.
+    """
+    def per_school(df: DataFrame, **counts) -> DataFrame:
+        return df.groupBy("school_code").agg(*[c.alias(name) for name, c in counts.items()])
+
+    alarms = read_table(spark, data_dir, "equipment_alarms", ["equipment_id"]).groupBy("equipment_id").agg(F.count(F.lit(1)).alias("raised"))
+    terminals = read_table(spark, data_dir, "equipment", ["id", "school_code"]).join(alarms, F.col("id") == F.col("equipment_id"), "left")
+    exams = read_table(spark, data_dir, "exam_results", ["school_code", "result"]).where("result is not null")
+    names = ["schools", "coaches", "terminals", "alarms", "exams", "passed"]
+    rows = (read_table(spark, data_dir, "schools", ["school_code", "province", "city", "county"]).withColumn("schools", F.lit(1))
+            .join(per_school(read_table(spark, data_dir, "coaches", ["school_code"]), coaches=F.count(F.lit(1))), "school_code", "left")
+            .join(per_school(terminals, terminals=F.count(F.lit(1)), alarms=F.sum("raised")), "school_code", "left")
+            .join(per_school(exams, exams=F.count(F.lit(1)), passed=F.count_if(F.col("result") == 1)), "school_code", "left"))
+    sums = rows.rollup("province", "city", "county").agg(F.grouping_id().alias("__folded"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    level = F.lit(3) - F.bit_count("__folded")
+    return sums.select(level.cast("int").alias("level"), "province", "city", "county", *names[:-1],
+                       F.when(F.col("exams") > 0, F.col("passed") / F.col("exams")).alias("pass_rate"))
+
+
+REGIONAL_SUPERVISION_REPORT_SQL = """
+WITH a AS (SELECT e.school_code, COUNT(*) AS alarms FROM equipment_alarms a JOIN equipment e ON e.id = a.equipment_id GROUP BY 1),
+s AS (SELECT s.*, (SELECT COUNT(*) FROM coaches c WHERE c.school_code = s.school_code) AS coaches,
+             (SELECT COUNT(*) FROM equipment e WHERE e.school_code = s.school_code) AS terminals, COALESCE(a.alarms, 0) AS alarms,
+             (SELECT COUNT(result) FROM exam_results x WHERE x.school_code = s.school_code) AS exams,
+             (SELECT COUNT(*) FROM exam_results x WHERE x.school_code = s.school_code AND result = 1) AS passed
+      FROM schools s LEFT JOIN a ON a.school_code = s.school_code)
+SELECT 3 - GROUPING(province) - GROUPING(city) - GROUPING(county) AS level, province, city, county, COUNT(*) AS schools,
+       CAST(SUM(coaches) AS BIGINT) AS coaches, CAST(SUM(terminals) AS BIGINT) AS terminals, CAST(SUM(alarms) AS BIGINT) AS alarms,
+       CAST(SUM(exams) AS BIGINT) AS exams, SUM(passed) / NULLIF(SUM(exams), 0) AS pass_rate
+FROM s GROUP BY ROLLUP (province, city, county)
+"""

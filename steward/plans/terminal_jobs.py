@@ -142,6 +142,25 @@ SELECT s.id, s.equipment_id, s.gmt_modify AS valid_from, CASE WHEN s.current THE
 FROM s LEFT JOIN c ON c.id = s.id
 """
 
+def alarm_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alarm the terminal's last reading before it, to judge whether heat was the cause."""
+    own = (read_table(spark, data_dir, "equipment_temperature", ["id", "equipment_id", "trigger_time", "temperature"])
+           .groupBy("equipment_id", "trigger_time").agg(F.max_by(F.struct("id", "temperature", "trigger_time"), F.col("id")).alias("reading")))
+    alarms = read_table(spark, data_dir, "equipment_alarms", ["id", "equipment_id", "trigger_time"])
+    found = latest_state(alarms, own, "equipment_id", "trigger_time", "trigger_time", F.col("reading"), "last")
+    waited = F.unix_micros("trigger_time") - F.unix_micros("last.trigger_time")
+    return found.select(F.col("id").alias("alarm_id"), "equipment_id", "trigger_time", F.col("last.id").alias("reading_id"), "last.temperature",
+                        F.floor(waited / 60_000_000).alias("minutes_before"))
+
+
+ALARM_LAST_READING_SQL = """
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY equipment_id, trigger_time ORDER BY id DESC) AS n FROM equipment_temperature
+                          WHERE equipment_id IS NOT NULL AND trigger_time IS NOT NULL) WHERE n = 1)
+SELECT a.id AS alarm_id, a.equipment_id, a.trigger_time, r.id AS reading_id, r.temperature,
+       (epoch_us(a.trigger_time) - epoch_us(r.trigger_time)) // 60000000 AS minutes_before
+FROM equipment_alarms a ASOF LEFT JOIN r ON r.equipment_id = a.equipment_id AND r.trigger_time <= a.trigger_time
+"""
+
 # ---------------------------------------------------------------- dead terminals
 
 SILENT_FOR = dt.timedelta(days=7)

@@ -199,6 +199,16 @@ def upsert_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return current.join(batch_keys, same, "left_anti").unionByName(conform_to(batch, current.schema))
 
 
+def write_new_version(current: DataFrame, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+                      version: Target, mode: str) -> LoadReport:
+    """Write what ``combine`` makes of the current rows and a batch, counting all three on the way."""
+    current, before = _observed(current, "before")
+    batch, written = _observed(batch, "written")
+    result, after = _observed(combine(current, batch), "after")
+    _save(result, version, "overwrite")
+    return LoadReport(version.name, mode, _count(before), _count(written), _count(after))
+
+
 def write_upsert(spark: SparkSession, current: DataFrame, batch: DataFrame, keys: Sequence[str],
                  new_version: Target) -> LoadReport:
     """Upsert as one new table version written to ``new_version``.
@@ -208,11 +218,7 @@ def write_upsert(spark: SparkSession, current: DataFrame, batch: DataFrame, keys
     rows. Counts come from the load itself: rows read from the current version, batch
     rows and rows written.
     """
-    current, before = _observed(current, "before")
-    batch, written = _observed(batch, "written")
-    result, after = _observed(upsert_rows(current, batch, keys), "after")
-    _save(result, new_version, "overwrite")
-    return LoadReport(new_version.name, "upsert", _count(before), _count(written), _count(after))
+    return write_new_version(current, batch, lambda old, new: upsert_rows(old, new, keys), new_version, "upsert")
 
 
 def merge_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str],
@@ -245,11 +251,7 @@ def merge_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str], update
 def write_merge(spark: SparkSession, current: DataFrame, batch: DataFrame, keys: Sequence[str],
                 update_columns: Sequence[str], order_by: Sequence[str], new_version: Target) -> LoadReport:
     """Merge written as one new table version, with counts observed during the load."""
-    current, before = _observed(current, "before")
-    batch, written = _observed(batch, "written")
-    result, after = _observed(merge_rows(current, batch, keys, update_columns, order_by), "after")
-    _save(result, new_version, "overwrite")
-    return LoadReport(new_version.name, "merge", _count(before), _count(written), _count(after))
+    return write_new_version(current, batch, lambda old, new: merge_rows(old, new, keys, update_columns, order_by), new_version, "merge")
 
 
 GRAINS = ("day", "week", "month")
