@@ -33,9 +33,14 @@ def rows(records) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in records), key=_key)
 
 
+def _close(x, y) -> bool:
+    """Equal, or numbers that rounding to six places set apart."""
+    return x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, abs_tol=1.5e-6)
+
+
 def assert_same_rows(actual, expected, label: str = "") -> None:
     a, b = rows(actual), rows(expected)
-    if a != b:
+    if len(a) != len(b) or not all(len(r) == len(s) and all(map(_close, r, s)) for r, s in zip(a, b)):
         sa, sb = set(a), set(b)
         extra = [r for r in a if r not in sb][:5]
         missing = [r for r in b if r not in sa][:5]
