@@ -6,9 +6,9 @@ registers that agree propose pairs, and the share of equal registers, corrected
 agree by chance, drops most false ones. The rest are decided on the full sets.
 
 Documents with equal sets are one class from the start, so copies never meet in pairs. Within a
-band's group every member is compared with one leader, chosen anew in each band; further pairs are
-needed only between members that are still in different components. No group is ever expanded into all its pairs,
-and yet no proposed link between components is left out.
+band's group every member is compared with the group's leader. Members left in other components are
+compared further only if the shingles they share with others leave room for a link; the
+rest, however many, are ruled out one by one instead of in pairs. No link between components is left out.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steward.llm.batches import map_texts
@@ -33,6 +33,8 @@ BAND_REGISTERS = 6
 BANDS = BUCKETS // BAND_REGISTERS
 #: How far an estimate may lie under the limit before its pair is dropped: six standard errors and more.
 SLACK = 0.25
+#: A shingle with at most so many holders names pairs by itself.
+RARE = 8
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -144,15 +146,65 @@ def _likely(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "left long, right long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, words_each: int, percent: int) -> DataFrame:
+def _sets_of(ids: DataFrame, docs: DataFrame, words_each: int) -> DataFrame:
+    """Full sets of some documents, checkpointed."""
+    return _sets(docs.join(ids, "doc_id", "left_semi"), words_each).dropDuplicates(["doc_id"]).checkpoint()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough, checkpointed."""
-    pairs = _likely(pairs, signatures, percent).checkpoint()
-    ids = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-    sets = _sets(docs.join(ids, "doc_id", "left_semi"), words_each).dropDuplicates(["doc_id"]).checkpoint()
     common = F.size(F.array_intersect("a", "b"))
     return (pairs.join(sets.toDF("left", "a"), "left").join(sets.toDF("right", "b"), "right")
-            .where(100 * common >= percent * (F.size("a") + F.size("b") - common))
-            .select("left", "right").checkpoint())
+            .where(_enough(common, F.size("a") + F.size("b"), percent)).select("left", "right").checkpoint())
+
+
+def _enough(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether so many common shingles make two sets similar, given the sum of their sizes."""
+    return (100 + percent) * common >= percent * sizes
+
+
+def _led(bands: DataFrame) -> DataFrame:
+    """Members of every band's groups of two or more, each with its group's ``leader``, checkpointed.
+
+    The member that shares most band keys with others leads: it lies nearest the middle of its near-copies, so most of them link with it.
+    """
+    groups = bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    banded = bands.join(groups, ["band", "key"]).checkpoint()
+    fame = banded.groupBy("doc_id").agg(F.sum("size").alias("fame"))
+    first = F.min(F.struct((-F.col("fame")).alias("rank"), F.col("doc_id").alias("leader")))["leader"]
+    leaders = banded.join(fame, "doc_id").groupBy("band", "key").agg(first.alias("leader"))
+    return banded.drop("size").join(leaders, ["band", "key"]).checkpoint()
+
+
+def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may link: ``(left, right)``, distinct.
+
+    ``apart`` has members of groups as ``(band, key, doc_id, component, main)``, ``main`` being the leader's component.
+    Two sets either share a shingle that at most ``RARE`` of them hold, and short lists of holders name such
+    pairs; or all they share is frequent, and then each must hold enough frequent shingles. Near-copies that stray too
+    far from the others owe that to shingles of their own, so few are left to be compared with their group.
+    """
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    counted = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shingle").checkpoint()
+    known = (sets.select("doc_id", F.size("shingles").alias("n"))
+             .join(counted.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("holders") > RARE).alias("frequent")), "doc_id")
+             .where(100 * F.col("shared") >= percent * F.col("n")).join(apart.select("doc_id", "component").distinct(), "doc_id").checkpoint())
+
+    holder = F.struct("component", "doc_id", "n", "shared")
+    lists = (counted.where(F.col("holders") <= RARE).join(known, "doc_id").groupBy("shingle")
+             .agg(F.collect_list(holder).alias("all"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b"))
+    rare = (lists.select("all", F.explode("all").alias("l")).select("l", F.explode("all").alias("r"))
+            .where((F.col("l.component") < F.col("r.component")) & _enough(F.least("l.shared", "r.shared"), F.col("l.n") + F.col("r.n"), percent))
+            .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
+
+    least = apart.join(known.select("doc_id", "n"), "doc_id").groupBy("band", "key").agg(F.min("n").alias("least"))
+    able = (apart.join(known.drop("component"), "doc_id").join(least, ["band", "key"])
+            .where(_enough(F.col("frequent"), F.col("n") + F.greatest(F.col("least"), percent * F.col("n") / 100), percent)))
+    stray, other = (able.select("band", "key", F.struct("doc_id", "component", "n", "frequent").alias(side), "main") for side in ("l", "r"))
+    frequent = (stray.where("l.component != main").drop("main").join(other.drop("main"), ["band", "key"])
+                .where((F.col("l.component") != F.col("r.component")) & _enough(F.least("l.frequent", "r.frequent"), F.col("l.n") + F.col("r.n"), percent))
+                .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
+    return rare.union(frequent).select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -172,23 +224,22 @@ def group_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, perc
                .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")).checkpoint())
     firsts = signatures.join(members.where("first = doc_id and n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")
     bands = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    pick = F.struct(F.xxhash64("doc_id", "band").alias("rank"), F.col("doc_id").alias("leader"))  # another one in each band
-    groups = bands.groupBy("band", "key").agg(F.min(pick)["leader"].alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    banded = bands.join(groups.select("band", "key", "leader"), ["band", "key"]).checkpoint()
+    banded = _led(bands)
     pairs = (banded.where("leader != doc_id")
              .select(F.least("leader", "doc_id").alias("left"), F.greatest("leader", "doc_id").alias("right")).distinct())
-    links = _confirmed(pairs, docs, firsts, words_each, percent)
-    found = connected_components(links)
+    pairs = _likely(pairs, firsts, percent).checkpoint()
+    ids = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
+    found = connected_components(_confirmed(pairs, _sets_of(ids, docs, words_each), percent))
 
     placed = (banded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = placed.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    apart = placed.join(mixed.select("band", "key"), ["band", "key"], "left_semi").checkpoint()
-    left, right = (apart.select("band", "key", F.col("doc_id").alias(side), F.col("component").alias(f"{side}_component")) for side in ("left", "right"))
-    across = (left.join(right, ["band", "key"]).where("left_component < right_component")
-              .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
-              .join(pairs, ["left", "right"], "left_anti"))
-    more = _confirmed(across, docs, firsts, words_each, percent)
+              .select("band", "key", "doc_id", "leader", F.coalesce("component", "doc_id").alias("component")))
+    mixed = (placed.groupBy("band", "key")
+             .agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max(F.expr("if(doc_id = leader, component, null)")).alias("main"))
+             .where("a < b"))
+    apart = placed.drop("leader").join(mixed.select("band", "key", "main"), ["band", "key"]).checkpoint()
+    sets = _sets_of(apart.select("doc_id").distinct(), docs, words_each)
+    across = _across(apart, sets, percent).join(pairs, ["left", "right"], "left_anti")
+    more = _confirmed(_likely(across, firsts, percent).checkpoint(), sets, percent)
     ends = placed.select("doc_id", "component").distinct()
     joined = connected_components(more.join(ends.toDF("left", "a"), "left").join(ends.toDF("right", "b"), "right")
                                   .select(F.col("a").alias("left"), F.col("b").alias("right")))
