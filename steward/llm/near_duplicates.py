@@ -176,13 +176,14 @@ def _led(bands: DataFrame) -> DataFrame:
     return banded.drop("size").join(leaders, ["band", "key"]).checkpoint()
 
 
-def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across(apart: DataFrame, sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may link: ``(left, right)``, distinct.
 
     ``apart`` has members of groups as ``(band, key, doc_id, component, main)``, ``main`` being the leader's component.
     Two sets either share a shingle that at most ``RARE`` of them hold, and short lists of holders name such
     pairs; or all they share is frequent, and then each must hold enough frequent shingles. Near-copies that stray too
     far from the others owe that to shingles of their own, so few are left to be compared with their group.
+    A pair that meets in several bands is made in the first of them alone.
     """
     held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     counted = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shingle").checkpoint()
@@ -199,10 +200,13 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     least = apart.join(known.select("doc_id", "n"), "doc_id").groupBy("band", "key").agg(F.min("n").alias("least"))
     able = (apart.join(known.drop("component"), "doc_id").join(least, ["band", "key"])
-            .where(_enough(F.col("frequent"), F.col("n") + F.greatest(F.col("least"), percent * F.col("n") / 100), percent)))
-    stray, other = (able.select("band", "key", F.struct("doc_id", "component", "n", "frequent").alias(side), "main") for side in ("l", "r"))
+            .where(_enough(F.col("frequent"), F.col("n") + F.greatest(F.col("least"), percent * F.col("n") / 100), percent))
+            .join(signatures.select("doc_id", "bands"), "doc_id"))
+    stray, other = (able.select("band", "key", F.struct("doc_id", "component", "n", "frequent", "bands").alias(side), "main") for side in ("l", "r"))
+    first = F.array_position(F.zip_with("l.bands", "r.bands", lambda a, b: a == b), True) - 1
     frequent = (stray.where("l.component != main").drop("main").join(other.drop("main"), ["band", "key"])
-                .where((F.col("l.component") != F.col("r.component")) & _enough(F.least("l.frequent", "r.frequent"), F.col("l.n") + F.col("r.n"), percent))
+                .where((F.col("l.component") != F.col("r.component")) & _enough(F.least("l.frequent", "r.frequent"), F.col("l.n") + F.col("r.n"), percent)
+                       & (first == F.col("band")))
                 .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
     return rare.union(frequent).select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
 
@@ -238,7 +242,7 @@ def group_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, perc
              .where("a < b"))
     apart = placed.drop("leader").join(mixed.select("band", "key", "main"), ["band", "key"]).checkpoint()
     sets = _sets_of(apart.select("doc_id").distinct(), docs, words_each)
-    across = _across(apart, sets, percent).join(pairs, ["left", "right"], "left_anti")
+    across = _across(apart, sets, firsts, percent).join(pairs, ["left", "right"], "left_anti")
     more = _confirmed(_likely(across, firsts, percent).checkpoint(), sets, percent)
     ends = placed.select("doc_id", "component").distinct()
     joined = connected_components(more.join(ends.toDF("left", "a"), "left").join(ends.toDF("right", "b"), "right")
