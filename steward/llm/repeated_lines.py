@@ -129,11 +129,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     ``docs`` needs ``doc_id``, unique, not NULL and not negative, and ``text``. A NULL text has 0 lines and stays NULL; a
     document that loses all lines has an empty text. Columns of ``docs`` named like the new ones are replaced.
     """
-    repeated = find_repeated_lines(docs, percent).select(F.col("doc_id").alias("repeated_in"), F.col("lines").alias("repeated"))
+    repeated = find_repeated_lines(docs, percent)
     own = docs.withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"))
-    joined = own.join(repeated, own["doc_id"] == F.col("repeated_in"), "left")
-    lines = F.split("text", "\n")
-    after = lambda line, i: F.slice(lines, line + 2, F.coalesce(F.get("repeated", i), F.size(lines)) - line - 1)
-    rest = F.array_join(F.flatten(F.transform(F.concat(F.array(F.lit(-1)), "repeated"), after)), "\n")
-    return (joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(rest))
-            .withColumn("n_removed", F.coalesce(F.size("repeated"), F.lit(0)).cast("long")).drop("repeated", "repeated_in"))
+    gone, text = repeated["lines"], own["text"]
+    lines = F.split(text, "\n")
+    after = lambda line, i: F.slice(lines, line + 2, F.coalesce(F.get(gone, i), F.size(lines)) - line - 1)
+    rest = F.array_join(F.flatten(F.transform(F.concat(F.array(F.lit(-1)), gone), after)), "\n")
+    made = {"text": F.when(gone.isNull(), text).otherwise(rest), "n_removed": F.coalesce(F.size(gone), F.lit(0)).cast("long")}
+    return (own.join(repeated, own["doc_id"] == repeated["doc_id"], "left")
+            .select(*[made[c].alias(c) if c in made else own[f"`{c}`"] for c in dict.fromkeys([*own.columns, "n_removed"])]))

@@ -168,6 +168,15 @@ def test_near_duplicates(docs, nothing):
     assert group_near_duplicates(nothing).count() == 0
 
 
+def test_repeated_lines_keep_columns_of_any_name(docs):
+    named = docs.select("doc_id", "text", *[docs.lang.alias(c) for c in ("repeated", "repeated_in", "lines", "n_removed", "a.b")])
+    got = remove_repeated_lines(named)
+    assert got.columns == [*named.columns, "n_lines"]
+    rows = {r.doc_id: r for r in got.collect()}
+    assert all(r.repeated == r.repeated_in == r.lines == r["a.b"] == "clash" for r in rows.values())
+    assert (rows[4].text, rows[4].n_removed, rows[3].n_removed) == ("", 1, 0)
+
+
 def test_repeated_lines(docs):
     got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
     assert got[0].text is None and got[0].n_lines == 0
