@@ -23,6 +23,8 @@ from steward.columns import col
 FEATURES = "features"
 LABEL = "label"
 HASH_BUCKETS = 10_000_000
+#: Rows that one task of a clustering takes before another is worth its result.
+ROWS_EACH = 250_000
 
 
 def prepare_features(df: DataFrame, features: Sequence[str], label: str | None = None,
@@ -153,14 +155,17 @@ def standardise(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def cluster_rows(df: DataFrame, features: Sequence[str], clusters: int, name: str = "cluster", starts: int = 5) -> DataFrame:
     """Add the number of each row's cluster, found by k-means: the best of several starts.
 
-    Only the centres reach the driver. Rows take the nearest centre, the first of equally near ones, so
+    Only the centres reach the driver, once for each task and step, so that a task takes ``ROWS_EACH`` rows
+    however finely the table is partitioned. Rows take the nearest centre, the first of equally near ones, so
     equal rows share a cluster. A table without rows stays as it is.
     """
-    if df.isEmpty():
-        return df.withColumn(name, F.lit(0))
     data = VectorAssembler(inputCols=list(features), outputCol=FEATURES).transform(df).select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = [KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, featuresCol=FEATURES).fit(data) for seed in range(1, starts + 1)]
+        rows = data.count()
+        if not rows:
+            return df.withColumn(name, F.lit(0))
+        few = data.coalesce(-(-rows // ROWS_EACH))
+        fits = [KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, featuresCol=FEATURES).fit(few) for seed in range(1, starts + 1)]
         centres = min(fits, key=lambda m: m.summary.trainingCost).clusterCenters()
     finally:
         data.unpersist()

@@ -115,6 +115,19 @@ def test_clusters_of_few_distinct_rows(spark):
     assert cluster_rows(scaled.where("x > 100"), ["x", "y"], 4).count() == 0
 
 
+def test_clustering_a_finely_cut_table_takes_few_tasks(spark):
+    df = spark.range(400).select((F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 11).cast("double").alias("y")).repartition(40)
+    spark.sparkContext.setJobGroup("few-tasks", "clustering")
+    try:
+        cluster_rows(df, ["x", "y"], 4, starts=1)
+        status = spark.sparkContext.statusTracker()
+        jobs = [status.getJobInfo(j) for j in status.getJobIdsForGroup("few-tasks")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [s.numTasks for j in jobs for s in map(status.getStageInfo, j.stageIds) if s]
+    assert len(tasks) > 10 and sum(t > 8 for t in tasks) <= 4  # only reading and counting the table take one for each part
+
+
 def test_tails_of_the_f_distribution():
     # Critical values as tables print them.
     for value, between, within, p in [(3.3258, 5, 10, 0.05), (4052.181, 1, 1, 0.01), (2.6049, 3, 1e9, 0.05), (4.9646, 1, 10, 0.05), (1.0, 200, 200, 0.5)]:
