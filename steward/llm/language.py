@@ -29,6 +29,8 @@ from steward.llm.batches import map_texts, segment_sums
 
 UNKNOWN = "und"
 STRETCH = 256
+#: Bytes of text read at once; the numbers worked out for them take many times as much.
+SLICE = 1 << 20
 #: Documents sampled per language, and characters of each: at most 48 K characters a language.
 SAMPLE_DOCS = 96
 SAMPLE_CHARS = 512
@@ -76,7 +78,7 @@ def _code_points(text: str) -> np.ndarray:
 
 def _automaton(codes: list[int], width: int) -> np.ndarray:
     """Transitions of the suffix automaton of ``codes``, flat, ``width`` per state; 0 where there is none."""
-    step = array("i", bytes(4 * width * 2 * (len(codes) + 1)))
+    step = array("i", [0]) * (width * 2 * (len(codes) + 1))
     link, longest, last, states = [-1], [0], 0, 1
     for c in codes:
         new, states = states, states + 1
@@ -100,7 +102,7 @@ def _automaton(codes: list[int], width: int) -> np.ndarray:
                     at = link[at]
                 link[known] = link[new] = copy
         last = new
-    return np.array(step[:states * width], np.int32)
+    return np.frombuffer(step, np.int32, states * width)
 
 
 class CrossParser:
@@ -164,9 +166,15 @@ class CrossParser:
                 np.where(lettered, np.clip(score, 0, 1), 0.0))
 
 
-@functools.lru_cache(maxsize=1)
+_parsers: dict[tuple[tuple[str, str], ...], CrossParser] = {}
+
+
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(samples)
+    """The parser of some samples. The one before goes first, so that a process never holds the tables of two."""
+    if samples not in _parsers:
+        _parsers.clear()
+        _parsers[samples] = CrossParser(samples)
+    return _parsers[samples]
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, str], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -184,4 +192,4 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], keep: Sequence[
         found, score = _parser(ordered).predict(texts) if ordered else ([UNKNOWN] * len(texts), np.zeros(len(texts)))
         return {"lang_pred": pa.array(found, pa.string()), "score": score}
 
-    return map_texts(docs, work, "lang_pred string, score double", keep)
+    return map_texts(docs, work, "lang_pred string, score double", keep, SLICE)
