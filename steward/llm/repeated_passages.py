@@ -10,7 +10,8 @@ the same offset, so only suffixes at anchors, about one in 70 bytes, need to be
 2. Where only the anchors' pieces are equal, such as at the edges of a copy, the strings of each
    distinct run are compared one by one.
 
-Counts are aggregated before they are shuffled; no group of equal pieces is ever gathered or paired.
+Anchors, strings and texts are each shuffled once. Equal ones are counted as sorted runs of rows, which can
+spill to disk; they are never gathered into one value or paired.
 Strings are equal if their 64-bit hashes are.
 """
 
@@ -19,11 +20,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steward.llm.batches import map_texts, slices
-from steward.session import scratch
+from steward.session import fresh_path, settle
 
 LENGTH = 200
 SEED = 64
@@ -105,9 +106,9 @@ def _find_anchors(docs: DataFrame) -> DataFrame:
 
 
 def _strings(docs: DataFrame) -> DataFrame:
-    """Hashes of the strings that start within the documents' ``runs``: ``(doc_id, start, alone, string)``."""
+    """Hashes of the strings that start within the documents' ``runs``, if any: ``(doc_id, start, alone, string)``."""
     def run(batches):
-        for part in slices(batches, "text", SLICE):
+        for part in slices((b.filter(b.column("runs").is_valid()) for b in batches), "text", SLICE):
             data, _, begins = _joined(part.column("text"))
             runs = part.column("runs")
             own, flat = pc.list_parent_indices(runs), runs.flatten()
@@ -127,19 +128,20 @@ def _strings(docs: DataFrame) -> DataFrame:
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
     """Ranges of bytes to remove: ``(doc_id, start, end)``, overlapping and in no order."""
-    with scratch(docs.sparkSession, "anchors") as keep:
-        found = keep(_find_anchors(docs))
-        shared = found.join(found.groupBy("seed").count().where("count > 1"), "seed", "left_semi")
-        runs = shared.groupBy("seed", "run").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("home"))
-        seeds = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("runs"))
-        known = shared.join(runs.join(seeds, "seed"), ["seed", "run"]).select("doc_id", "first", "last", "times", "home", "runs").checkpoint()
+    same, alike = Window.partitionBy("seed", "run"), Window.partitionBy("seed")
+    found = (_find_anchors(docs).repartition("seed")  # serves both windows
+             .withColumn("times", F.count(F.lit(1)).over(same)).withColumn("home", F.min("doc_id").over(same))
+             .withColumn("mixed", F.min("run").over(alike) < F.max("run").over(alike)))
+    known = settle(found.where("times > 1 or mixed").select("doc_id", "first", "last", "times", "home", "mixed"),
+                   fresh_path(docs.sparkSession, "anchors"))
     whole = known.where("times > 1").select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
 
-    unsure = (known.where("runs > 1 and doc_id = home").groupBy("doc_id")
+    unsure = (known.where("mixed and doc_id = home").groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "last", (F.col("times") == 1).alias("alone"))).alias("runs")))
-    strings = _strings(docs.select("doc_id", "text").join(unsure, "doc_id").select("doc_id", "text", "runs"))
-    twice = strings.groupBy("string").count().where("count > 1")
-    single = strings.where("alone").join(twice, "string").select("doc_id", F.col("start"), (F.col("start") + LENGTH).alias("end"))
+    # A left join, as for cutting the texts, so that both read one shuffle of them.
+    strings = _strings(docs.select("doc_id", "text").join(unsure, "doc_id", "left").select("doc_id", "text", "runs"))
+    single = (strings.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("string"))).where("alone and times > 1")
+              .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
     return whole.union(single)
 
 

@@ -18,7 +18,7 @@ from steward.llm.personal_data import find_personal_data, find_spans
 from steward.llm.quality import measure_quality
 from steward.llm.queries import tokenizer_file
 from steward.llm.repeated_lines import remove_repeated_lines
-from steward.llm.repeated_passages import remove_repeated_passages
+from steward.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from steward.llm.sentencepiece import decode_texts, encode_texts
 from steward.llm.similar_vectors import group_similar_vectors
 from steward.llm.token_counts import count_tokens, load_encoder, parts
@@ -191,6 +191,11 @@ def test_repeated_lines_of_few_words(spark):
     assert got == {0: rows[0][1], 1: "", 2: rows[2][1]}
 
 
+def test_repeated_passages_hash_strings_once(docs):
+    plan = find_repeated_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_repeated_passages(docs):
     raw = [(t or "").encode() for t in TEXTS]
     seen = Counter(r[k:k + 200] for r in raw for k in range(len(r) - 199))
