@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from steward.session import fresh_path, scratch, settle
 
 SPACES = r"[\x20\x09-\x0D]+"
+NOT_SPACE = r"[^\x20\x09-\x0D]"
 SIMILARITY_PERCENT = 80
 #: Leading bits of a word's hash that name its bucket of word counts.
 BUCKET_BITS = 14
@@ -43,8 +44,8 @@ def _rarity(docs: DataFrame) -> Column:
 
 
 def _lines(docs: DataFrame, rarity: Column) -> DataFrame:
-    """Every line as ``(doc_id, line, words)``: keys of its distinct words, rarest first."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    """Every line with a word as ``(doc_id, line, words)``: keys of its distinct words, rarest first."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(NOT_SPACE))
     hashes = F.array_distinct(F.transform(F.split(F.lower("content"), SPACES), lambda word: F.xxhash64(word)))
     key = lambda hash_: F.get(rarity, _bucket(hash_)).bitwiseOR(F.shiftrightunsigned(hash_, 64 - HASH_BITS))
     return lines.select("doc_id", "line", F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), key)).alias("words"))
@@ -97,7 +98,7 @@ def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     rare = F.transform(F.slice("words", F.lit(1), (F.col("n") - least + 1).cast("int")),
                        lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))  # enough to propose pairs
     with scratch(spark, "lines") as keep:
-        lines = keep(_lines(docs, rarity).withColumn("n", F.size("words")).where("n > 0")
+        lines = keep(_lines(docs, rarity).withColumn("n", F.size("words"))
                      .select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), "n",
                              _parity(0).alias("low"), _parity(1).alias("high"), rare.alias("rare")))
         sets = keep(lines.groupBy("set", "n", "low", "high", "rare").agg(F.min("place").alias("first")))

@@ -17,6 +17,7 @@ from steward.llm.near_duplicates import group_near_duplicates
 from steward.llm.personal_data import find_personal_data, find_spans
 from steward.llm.quality import measure_quality
 from steward.llm.queries import tokenizer_file
+from steward.llm import repeated_lines
 from steward.llm.repeated_lines import remove_repeated_lines
 from steward.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from steward.llm.sentencepiece import decode_texts, encode_texts
@@ -191,6 +192,12 @@ def test_repeated_lines_of_few_words(spark):
     assert got == {0: rows[0][1], 1: "", 2: rows[2][1]}
 
 
+def test_lines_without_words_are_left_out_before_words_are_hashed(spark):
+    docs = spark.createDataFrame([(0, "a b\n\n \t\nA"), (1, None), (2, "")], "doc_id long, text string")
+    got = repeated_lines._lines(docs, repeated_lines._rarity(docs)).selectExpr("doc_id", "line", "size(words)").collect()
+    assert sorted(map(tuple, got)) == [(0, 0, 2), (0, 3, 1)]
+
+
 def test_repeated_passages_hash_strings_once(docs):
     plan = find_repeated_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 1
