@@ -1,22 +1,24 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join in DataFrame steps.
 
-A line is the set of its words in lower case. Its words are ordered by rarity, so that lines that
-are similar enough must share one of their few rarest words. Pairs that share one pass filters on
-length, on the shared word's positions and on small maps of their words before their sets are compared. A line goes if an
-earlier one (by document id, then line number) is similar.
-
-Lines with equal sets are joined once, however often they occur. Each is first compared with the
-earliest line that shares one of its rare words, which settles most of a group of near-copies
-without pairing its members; only lines not yet found similar meet the others. Rarity comes from word counts over
-all documents, kept per hash bucket, which bounds the table whatever the vocabulary; the order
-decides only how many pairs are tried, not which are found.
+A line is the set of its words in lower case. A hash deals the words into parts, ``SPARE`` more than the words in which
+two similar lines of that length can differ. So similar lines have at least ``SPARE`` equal parts, and lines that share a
+part are compared: first by length and small maps of their words, then by their whole sets. A line goes if an earlier one
+(by document id, then line number) is similar.
+
+A part of several words is seldom shared by chance. Where it is, because its words are common or it is empty, lines must
+share ``SPARE`` such parts at once. Similar lines share either those or a part that few lines have, so none is missed.
+
+Lines with equal sets are joined once, however often they occur. Each is first compared with the earliest line that shares
+one of its parts, which settles most of a group of near-copies without pairing its members; only lines not yet found
+similar meet the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steward.session import fresh_path, scratch, settle
@@ -24,31 +26,25 @@ from steward.session import fresh_path, scratch, settle
 SPACES = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SIMILARITY_PERCENT = 80
-#: Leading bits of a word's hash that name its bucket of word counts.
-BUCKET_BITS = 14
-#: Bits of the hash that a word's key keeps below its rarity.
-HASH_BITS = 57
+#: Equal parts that similar lines have at least.
+SPARE = 3
+#: Lines not yet settled that may share a part before it counts as common.
+CROWD = 16
+#: Bits of a part's key that name the range of lengths it was made for.
+RANGE_BITS = 7
 #: More lines than a document can have.
 LINES = 1 << 31
 
 
-def _bucket(hash_: Column) -> Column:
-    return F.shiftrightunsigned(hash_, 64 - BUCKET_BITS).cast("int")
-
+#: Columns of a line, as they are called for the earlier line of a pair.
+EARLIER = {"first": "earlier", "n": "m", "low": "low_2", "high": "high_2"}
 
-def _rarity(docs: DataFrame) -> Column:
-    """For each hash bucket the number of binary digits of its word count, above ``HASH_BITS`` zeros, as a constant array."""
-    words = docs.select(F.explode(F.split(F.lower("text"), SPACES)).alias("word"))
-    counts = dict(words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect())
-    return F.split(F.lit(",".join(str(counts.get(b, 0).bit_length() << HASH_BITS) for b in range(1 << BUCKET_BITS))), ",").cast("array<long>")
 
-
-def _lines(docs: DataFrame, rarity: Column) -> DataFrame:
-    """Every line with a word as ``(doc_id, line, words)``: keys of its distinct words, rarest first."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word as ``(doc_id, line, words)``: hashes of its distinct words in order."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(NOT_SPACE))
     hashes = F.array_distinct(F.transform(F.split(F.lower("content"), SPACES), lambda word: F.xxhash64(word)))
-    key = lambda hash_: F.get(rarity, _bucket(hash_)).bitwiseOR(F.shiftrightunsigned(hash_, 64 - HASH_BITS))
-    return lines.select("doc_id", "line", F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), key)).alias("words"))
+    return lines.select("doc_id", "line", F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("words"))
 
 
 def _lines_each() -> Column:
@@ -75,11 +71,53 @@ def _may_match(percent: int) -> Column:
             & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m"))))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def length_ranges(percent: int) -> list[tuple[int, int, int]]:
+    """Ranges of line lengths ``(shortest, longest, parts)``; any two lengths that similar lines can have share a range.
+
+    Ranges in which only equal lines are similar are left out.
+    """
+    ranges, shortest = [], 1
+    while shortest < LINES:
+        longest = shortest * 128 // percent  # wide enough that most lengths are in one or two ranges
+        differ = 2 * longest * (100 - percent) // (100 + percent)
+        if differ:
+            ranges.append((shortest, longest, differ + SPARE))
+        while shortest * 100 // percent <= longest:
+            shortest = max(shortest + 1, longest * percent // 100)
+    return ranges
+
+
+def _parts(docs: DataFrame, percent: int) -> DataFrame:
+    """Parts of each distinct set of words as ``(key, set)``; equal parts of one range of lengths have equal keys."""
+    short = F.transform("words", lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))  # enough to propose pairs
+    sets = (_lines(docs).select(F.xxhash64("words").alias("set"), F.size("words").alias("n"), short.alias("words"))
+            .repartition("set").distinct())
+    ranges = F.array(*[F.struct(F.lit(i).alias("range"), F.lit(a).cast("long").alias("shortest"), F.lit(b).cast("long").alias("longest"),
+                                F.lit(k).alias("parts")) for i, (a, b, k) in enumerate(length_ranges(percent))])
+    dealt = (sets.select("*", F.inline(ranges)).where(F.col("n").between(F.col("shortest"), F.col("longest")))
+             .select("set", "n", "words", "range", "parts", F.explode(F.sequence(F.lit(0), F.col("n") + F.col("parts") - 1)).alias("i")))
+    word = F.get("words", F.col("i"))  # NULL after the last word: one for each part, so that empty parts have a key too
+    return (dealt.select("set", "range", F.coalesce(word % F.col("parts"), F.col("i") - F.col("n")).alias("part"), F.xxhash64(word).alias("word"))
+            .groupBy("set", "range", "part").agg(F.bit_xor("word").alias("words"))
+            .select(F.shiftleft(F.xxhash64("part", "words"), RANGE_BITS).bitwiseOR(F.col("range").cast("long")).alias("key"), "set"))
+
+
+def _together(shared: DataFrame) -> DataFrame:
+    """The same lines under a key for every ``SPARE`` of their keys of one range."""
+    line = ["first", "n", "low", "high"]
+    sets = (shared.groupBy(*line, F.col("key").bitwiseAND(F.lit((1 << RANGE_BITS) - 1)).alias("range"))
+            .agg(F.sort_array(F.collect_set("key")).alias("rest")).withColumn("key", F.lit(0).cast("long")))
+    for left in range(SPARE, 0, -1):
+        sets = (sets.where(F.size("rest") >= left).select(*line, "rest", F.col("key").alias("before"), F.posexplode("rest").alias("at", "next"))
+                .select(*line, F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), F.xxhash64("before", "next").alias("key")))
+    return sets.select("key", *line)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Those ``first`` of some pairs ``(first, earlier)`` whose lines' whole sets are similar to an earlier one's."""
     places = keep(pairs.select(F.explode(F.array("first", "earlier")).alias("place")).distinct())
     homes = keep(places.select(F.floor(F.col("place") / _lines_each()).cast("long").alias("doc_id")).distinct())
-    full = keep(_lines(docs.join(homes, "doc_id", "left_semi"), rarity).select(_place("doc_id", "line").alias("place"), "words")
+    full = keep(_lines(docs.join(homes, "doc_id", "left_semi")).select(_place("doc_id", "line").alias("place"), "words")
                 .join(places, "place"))
     common = F.size(F.array_intersect("a", "b"))
     return keep(pairs.join(full.toDF("first", "a"), "first").join(full.toDF("earlier", "b"), "earlier")
@@ -93,29 +131,30 @@ def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     never match. Only documents with such lines have a row.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    rarity = _rarity(docs)
-    least = F.ceil(F.lit(percent) * F.col("n") / 100)
-    rare = F.transform(F.slice("words", F.lit(1), (F.col("n") - least + 1).cast("int")),
-                       lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))  # enough to propose pairs
     with scratch(spark, "lines") as keep:
-        lines = keep(_lines(docs, rarity).withColumn("n", F.size("words"))
-                     .select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), "n",
-                             _parity(0).alias("low"), _parity(1).alias("high"), rare.alias("rare")))
-        sets = keep(lines.groupBy("set", "n", "low", "high", "rare").agg(F.min("place").alias("first")))
-        others = sets.select(F.col("first").alias("earlier"), F.col("n").alias("m"), F.col("low").alias("low_2"), F.col("high").alias("high_2"), "rare")
-
-        words = sets.select("first", "n", "low", "high", F.explode("rare").alias("word"))
-        leaders = words.groupBy("word").agg(F.min("first").alias("earlier"), F.max("first").alias("last")).where("earlier < last")
-        led = keep(words.join(leaders.join(others.drop("rare"), "earlier"), "word")
-                   .where((F.col("earlier") < F.col("first")) & _may_match(percent)).select("first", "earlier").distinct())
-        settled = _similar(led, docs, rarity, percent, keep)
-
-        a = sets.join(settled, "first", "left_anti").select("first", "n", "low", "high", F.posexplode("rare").alias("at", "word"))
-        b = others.select("earlier", "m", "low_2", "high_2", F.posexplode("rare").alias("by", "word"))
-        both = F.least("at", "by") + F.least(F.col("n") - F.col("at"), F.col("m") - F.col("by"))
-        close = _may_match(percent) & ((100 + percent) * both >= percent * (F.col("n") + F.col("m")))
-        pairs = a.join(b, "word").where((F.col("earlier") < F.col("first")) & close).select("first", "earlier").distinct()
-        more = _similar(keep(pairs.join(led, ["first", "earlier"], "left_anti")), docs, rarity, percent, keep)
+        lines = keep(_lines(docs).select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"),
+                                         _parity(0).alias("low"), _parity(1).alias("high")))
+        sets = keep(lines.groupBy("set", "n", "low", "high").agg(F.min("place").alias("first")))
+        found = _parts(docs, percent).withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines")
+        shared = keep(found).join(sets, "set").drop("set").repartition("key").persist(StorageLevel.DISK_ONLY)
+        shared.count()  # once stored, joins by key find the rows in place
+
+        def pairs(some: DataFrame, others: DataFrame) -> DataFrame:
+            earlier = others.select("key", *[F.col(c).alias(a) for c, a in EARLIER.items()])
+            return some.join(earlier, "key").where((F.col("earlier") < F.col("first")) & _may_match(percent)).select("first", "earlier").distinct()
+
+        leaders = shared.groupBy("key").agg(F.min("first").alias("first")).join(sets.drop("set"), "first")
+        led = keep(pairs(shared, leaders))
+        settled = _similar(led, docs, percent, keep)
+
+        open_ = shared.join(settled, "first", "left_anti")
+        common = keep(open_.groupBy("key").count().where(F.col("count") > CROWD).select("key"))
+        together = keep(_together(shared.join(common, "key", "left_semi")))
+        rest = (pairs(open_.join(common, "key", "left_anti"), shared)
+                .union(pairs(together.join(settled, "first", "left_anti"), together)).distinct())
+        rest = keep(rest.join(led, ["first", "earlier"], "left_anti"))
+        shared.unpersist()
+        more = _similar(rest, docs, percent, keep)
 
         copies = lines.join(sets.select("set", "n", "first"), ["set", "n"]).where("place > first").select("place")
         home = F.floor(F.col("place") / _lines_each())

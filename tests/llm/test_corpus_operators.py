@@ -194,7 +194,7 @@ def test_repeated_lines_of_few_words(spark):
 
 def test_lines_without_words_are_left_out_before_words_are_hashed(spark):
     docs = spark.createDataFrame([(0, "a b\n\n \t\nA"), (1, None), (2, "")], "doc_id long, text string")
-    got = repeated_lines._lines(docs, repeated_lines._rarity(docs)).selectExpr("doc_id", "line", "size(words)").collect()
+    got = repeated_lines._lines(docs).selectExpr("doc_id", "line", "size(words)").collect()
     assert sorted(map(tuple, got)) == [(0, 0, 2), (0, 3, 1)]
 
 
@@ -249,3 +249,23 @@ def test_source_mix(docs, nothing, spark):
 
 def test_tokenizer_files_are_where_the_environment_says():
     assert tokenizer_file("a.json") == os.path.join(os.environ["TOKENIZER_DIR"], "a.json")
+
+
+def test_repeated_lines_of_common_words_equal_brute_force(spark):
+    rng, lines = random.Random(5), []
+    for i in range(700):  # lines invented for the test: few words, so that chance makes many parts equal
+        line = rng.sample(range(40), rng.randint(4, 24)) if i % 3 or not lines else [*rng.choice(lines)[1:], rng.randrange(40)]
+        lines.append(line)
+    sets = [set(line) for line in lines]
+    want = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])}
+    rows = [(i, " ".join(f"w{w}" for w in line)) for i, line in enumerate(lines)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 1").select("doc_id").collect()
+    assert {r.doc_id for r in got} == want and 100 < len(want) < 600
+
+
+def test_lines_that_share_words_by_chance_seldom_share_a_part(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{w}" for w in rng.sample(range(3000), 60))) for i in range(1000)]  # invented: each word is in about 20 lines
+    parts = repeated_lines._parts(spark.createDataFrame(rows, "doc_id long, text string"), 80)
+    few = parts.groupBy("key").count().where(f"count <= {repeated_lines.CROWD}").selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert few < 10 * len(rows)  # a single word each would give about 10 for every word compared
