@@ -16,12 +16,12 @@ similar meet the others.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from steward.session import fresh_path, scratch, settle
+from steward.session import fresh_path, scratch, settle, shuffles_freed
 
 SPACES = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -30,30 +30,29 @@ SIMILARITY_PERCENT = 80
 SPARE = 3
 #: Lines not yet settled that may share a part before it counts as common.
 CROWD = 16
-#: Bits of a part's key that name the range of lengths it was made for.
-RANGE_BITS = 7
+#: Bits of a part's key: a hash, then the range of lengths it was made for. Short keys take less disk.
+HASH_BITS, RANGE_BITS = 42, 7
+#: Lines are paired in so many slices of the keys, one after the other, so that only one slice is on disk in full.
+SLICES = 4
 #: More lines than a document can have.
 LINES = 1 << 31
 
 
-#: Columns of a line, as they are called for the earlier line of a pair.
-EARLIER = {"first": "earlier", "n": "m", "low": "low_2", "high": "high_2"}
+def _split(docs: DataFrame, *keep: str) -> DataFrame:
+    """Every line with a word as ``(doc_id, line, content)``, after the columns ``keep``."""
+    return (docs.select(*keep, "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+            .where(F.col("content").rlike(NOT_SPACE)))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word as ``(doc_id, line, words)``: hashes of its distinct words in order."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(NOT_SPACE))
-    hashes = F.array_distinct(F.transform(F.split(F.lower("content"), SPACES), lambda word: F.xxhash64(word)))
-    return lines.select("doc_id", "line", F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("words"))
-
+def _words(content: str) -> Column:
+    """Hashes of a line's distinct words in order."""
+    hashes = F.array_distinct(F.transform(F.split(F.lower(content), SPACES), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit(""))))
 
-def _lines_each() -> Column:
-    return F.lit(LINES).cast("decimal(10,0)")
 
-
-def _place(doc_id: str | Column, line: str | Column) -> Column:
-    """Where a line stands among all lines, as one number."""
-    return F.col(doc_id).cast("decimal(20,0)") * _lines_each() + F.col(line)
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word as ``(doc_id, line, words)``: hashes of its distinct words in order."""
+    return _split(docs).select("doc_id", "line", _words("content").alias("words"))
 
 
 def _parity(high: int) -> Column:
@@ -99,29 +98,42 @@ def _parts(docs: DataFrame, percent: int) -> DataFrame:
     word = F.get("words", F.col("i"))  # NULL after the last word: one for each part, so that empty parts have a key too
     return (dealt.select("set", "range", F.coalesce(word % F.col("parts"), F.col("i") - F.col("n")).alias("part"), F.xxhash64(word).alias("word"))
             .groupBy("set", "range", "part").agg(F.bit_xor("word").alias("words"))
-            .select(F.shiftleft(F.xxhash64("part", "words"), RANGE_BITS).bitwiseOR(F.col("range").cast("long")).alias("key"), "set"))
+            .select(F.shiftleft(F.shiftrightunsigned(F.xxhash64("part", "words"), 64 - HASH_BITS), RANGE_BITS)
+                    .bitwiseOR(F.col("range").cast("long")).alias("key"), "set"))
 
 
-def _together(shared: DataFrame) -> DataFrame:
+def _shared(keys: DataFrame) -> DataFrame:
+    """Those of some ``(key, at)`` whose key several lines have, each with the earliest of these as ``leader``."""
+    group = Window.partitionBy("key")
+    return keys.select("key", "at", F.min("at").over(group).alias("leader"), F.max("at").over(group).alias("last")).where("leader < last").drop("last")
+
+
+def _together(keys: DataFrame) -> DataFrame:
     """The same lines under a key for every ``SPARE`` of their keys of one range."""
-    line = ["first", "n", "low", "high"]
-    sets = (shared.groupBy(*line, F.col("key").bitwiseAND(F.lit((1 << RANGE_BITS) - 1)).alias("range"))
+    sets = (keys.groupBy("at", F.col("key").bitwiseAND(F.lit((1 << RANGE_BITS) - 1)).alias("range"))
             .agg(F.sort_array(F.collect_set("key")).alias("rest")).withColumn("key", F.lit(0).cast("long")))
     for left in range(SPARE, 0, -1):
-        sets = (sets.where(F.size("rest") >= left).select(*line, "rest", F.col("key").alias("before"), F.posexplode("rest").alias("at", "next"))
-                .select(*line, F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), F.xxhash64("before", "next").alias("key")))
-    return sets.select("key", *line)
+        sets = (sets.where(F.size("rest") >= left).select("at", "rest", F.col("key").alias("before"), F.posexplode("rest").alias("place", "next"))
+                .select("at", F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"), F.xxhash64("before", "next").alias("key")))
+    return sets.select("key", "at")
+
 
+def _pairs(some: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(at, earlier)`` that share a key and may be similar, the first from ``some``, the other from ``others``."""
+    maps = sets.select("at", "n", "low", "high")
+    return (some.select("key", "at").join(maps, "at").join(others.select("key", "at").join(maps, "at").toDF("earlier", "key", "m", "low_2", "high_2"), "key")
+            .where((F.col("earlier") < F.col("at")) & _may_match(percent)).select("at", "earlier").distinct())
 
-def _similar(pairs: DataFrame, docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Those ``first`` of some pairs ``(first, earlier)`` whose lines' whole sets are similar to an earlier one's."""
-    places = keep(pairs.select(F.explode(F.array("first", "earlier")).alias("place")).distinct())
-    homes = keep(places.select(F.floor(F.col("place") / _lines_each()).cast("long").alias("doc_id")).distinct())
-    full = keep(_lines(docs.join(homes, "doc_id", "left_semi")).select(_place("doc_id", "line").alias("place"), "words")
-                .join(places, "place"))
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Those ``at`` of some pairs ``(at, earlier)`` whose lines' whole sets are similar to an earlier one's."""
+    wanted = (sets.join(pairs.select(F.explode(F.array("at", "earlier")).alias("at")).distinct(), "at")
+              .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("line", "at"))).alias("wanted")))
+    full = keep(_split(docs.join(wanted, "doc_id"), "wanted").select(F.col("wanted")[F.col("line")].alias("at"), "content")
+                .where("at IS NOT NULL").select("at", _words("content").alias("words")))
     common = F.size(F.array_intersect("a", "b"))
-    return keep(pairs.join(full.toDF("first", "a"), "first").join(full.toDF("earlier", "b"), "earlier")
-                .where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select("first").distinct())
+    return keep(pairs.join(full.toDF("at", "a"), "at").join(full.toDF("earlier", "b"), "earlier")
+                .where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select("at").distinct())
 
 
 def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -130,36 +142,34 @@ def find_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     Two lines match if ``percent`` of the distinct words in either are in both. Lines without words
     never match. Only documents with such lines have a row.
     """
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    with scratch(spark, "lines") as keep:
-        lines = keep(_lines(docs).select(_place("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"),
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    with shuffles_freed(spark), scratch(spark, "lines") as keep:
+        lines = keep(_lines(docs).select("doc_id", "line", F.xxhash64("words").alias("set"), F.size("words").alias("n"),
                                          _parity(0).alias("low"), _parity(1).alias("high")))
-        sets = keep(lines.groupBy("set", "n", "low", "high").agg(F.min("place").alias("first")))
-        found = _parts(docs, percent).withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines")
-        shared = keep(found).join(sets, "set").drop("set").repartition("key").persist(StorageLevel.DISK_ONLY)
-        shared.count()  # once stored, joins by key find the rows in place
-
-        def pairs(some: DataFrame, others: DataFrame) -> DataFrame:
-            earlier = others.select("key", *[F.col(c).alias(a) for c, a in EARLIER.items()])
-            return some.join(earlier, "key").where((F.col("earlier") < F.col("first")) & _may_match(percent)).select("first", "earlier").distinct()
+        firsts = lines.groupBy("set", "n", "low", "high").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+        sets = keep(firsts.select("set", "n", "low", "high", "first.*").orderBy("doc_id", "line")
+                    .withColumn("at", F.monotonically_increasing_id()))  # numbers in the order of the lines
 
-        leaders = shared.groupBy("key").agg(F.min("first").alias("first")).join(sets.drop("set"), "first")
-        led = keep(pairs(shared, leaders))
-        settled = _similar(led, docs, percent, keep)
+        found = keep(_shared(_parts(docs, percent).join(sets.select("set", "at").hint("shuffle_hash"), "set").select("key", "at")))
+        maps = sets.select("at", "n", "low", "high")
+        led = keep(found.where("leader < at").select("at", F.col("leader").alias("earlier")).distinct()
+                   .join(maps, "at").join(maps.toDF("earlier", "m", "low_2", "high_2"), "earlier").where(_may_match(percent)).select("at", "earlier"))
+        settled = _similar(led, sets, docs, percent, keep)
 
-        open_ = shared.join(settled, "first", "left_anti")
+        open_ = keep(found.select("key", "at").join(settled, "at", "left_anti"))
         common = keep(open_.groupBy("key").count().where(F.col("count") > CROWD).select("key"))
-        together = keep(_together(shared.join(common, "key", "left_semi")))
-        rest = (pairs(open_.join(common, "key", "left_anti"), shared)
-                .union(pairs(together.join(settled, "first", "left_anti"), together)).distinct())
-        rest = keep(rest.join(led, ["first", "earlier"], "left_anti"))
-        shared.unpersist()
-        more = _similar(rest, docs, percent, keep)
-
-        copies = lines.join(sets.select("set", "n", "first"), ["set", "n"]).where("place > first").select("place")
-        home = F.floor(F.col("place") / _lines_each())
-        return settle(copies.union(settled).union(more)
-                      .select(home.cast("long").alias("doc_id"), (F.col("place") - home * _lines_each()).cast("int").alias("line"))
+        few = open_.join(common, "key", "left_anti")
+        together = keep(_shared(_together(found.join(common, "key", "left_semi"))))
+        rest = []
+        for i in range(SLICES):
+            some, crowded, all_ = (t.where(F.pmod(F.shiftright("key", RANGE_BITS), F.lit(SLICES)) == i) for t in (few, together, found))
+            rest.append(keep(_pairs(some, all_.join(some, "key", "left_semi"), sets, percent)
+                             .union(_pairs(crowded.join(settled, "at", "left_anti"), crowded, sets, percent)).distinct()))
+        more = _similar(keep(reduce(DataFrame.union, rest).distinct().join(led, ["at", "earlier"], "left_anti")), sets, docs, percent, keep)
+
+        copies = (lines.join(sets.select("set", "n", F.struct("doc_id", "line").alias("first")), ["set", "n"])
+                  .where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line"))
+        return settle(copies.union(sets.join(settled.union(more), "at").select("doc_id", "line"))
                       .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), fresh_path(spark, "repeated-lines"))
 
 

@@ -263,6 +263,18 @@ def test_repeated_lines_of_common_words_equal_brute_force(spark):
     assert {r.doc_id for r in got} == want and 100 < len(want) < 600
 
 
+def test_line_search_leaves_no_shuffled_rows_on_disk(spark):
+    rng, cleanup = random.Random(7), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    rows = [(i, " ".join(f"w{w}" for w in rng.sample(range(3000), 30))) for i in range(300)]  # invented for the test
+    docs, before = spark.createDataFrame(rows, "doc_id long, text string"), spark.conf.get(cleanup)
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    first = spark.sparkContext._jsc.sc().newShuffleId()
+    repeated_lines.find_repeated_lines(docs)
+    last = spark.sparkContext._jsc.sc().newShuffleId()
+    assert last > first + 5 and not [i for i in range(first, last) if tracker.containsShuffle(i)]
+    assert spark.conf.get(cleanup) == before
+
+
 def test_lines_that_share_words_by_chance_seldom_share_a_part(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(f"w{w}" for w in rng.sample(range(3000), 60))) for i in range(1000)]  # invented: each word is in about 20 lines
