Daily temperatures: read the table once for each monthly load (daily_temperature_refresh)

Symptom: each monthly load read all readings four times, shuffled the history by day and ran its last joins twice.
Evidence: on 10 times sf0.1 (2.65 million rows) the query read 76.9 million rows and shuffled 348 MB, at 707 seconds of JVM CPU a GB.
Fix: the days of all loads are listed once in a small table that Spark broadcasts; each load then reads the table once, with time limits that reach the scan, and counts readings and cars from one shuffle.
Effect: at 1 GB of input CPU 1037 -> 527 s, shuffle 3.46 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 1.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 640 -> 235 MB; at 6 GB of input CPU 3908 -> 1618 s, shuffle 20.79 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 63.71 -> 7.47 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 1311 -> 638 MB; with hot keys, at 1 GB of input CPU 878 -> 496 s, shuffle 3.23 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 1.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 606 -> 235 MB.

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steward.columns import as_double, col, utc_date
+from steward.columns import MICROS_PER_DAY, as_double, col, utc_date
 from steward.operators.ranking import keep_first
-from steward.session import fresh_path
+from steward.session import fresh_path, scratch
 from steward.sources.readers import read_table
 from steward.sources.sinks import LoadReport, Target, audit_frame, exists, read_target, upsert_rows, write_batches, write_new_version
 
@@ -83,29 +83,42 @@ def _month(ts: str):
     return F.trunc(utc_date(ts), "month")
 
 
-def refresh_days(readings: DataFrame, month: dt.date, target: Target) -> None:
+def _midnight(day: Column) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY))
+
+
+def refresh_days(readings: DataFrame, month: dt.date | Sequence[dt.date], target: Target) -> None:
     """Bring up to date the days for which the month of arrival ``month`` holds readings.
 
     Those days are computed anew from all their readings that have arrived by then, and each is swapped in as
     a whole; no other day is read into the result or rewritten. Running a month again changes nothing.
+    Several months are loaded one after the other, in the order given. Each load reads the table once, with
+    limits on both times that reach the scan: of a table stored in order of arrival, it skips what lies outside.
     """
-    timed = readings.where("trigger_time is not null").withColumn("day", utc_date("trigger_time")).withColumn("__month", _month("gmt_create"))
-    touched = timed.where(F.col("__month") == F.lit(month)).select("day").distinct()
-    own = (timed.where(F.col("__month") <= F.lit(month)).join(touched, "day", "left_semi")
-           .select("day", "id", "car_license", as_double("temperature").alias("__temp"), "__month"))
-    daily = own.drop("__month").distinct().groupBy("day").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("__temp").alias("mean_temp"), F.max("__temp").alias("max_temp"))
-    cars = own.select("day", "car_license").distinct().groupBy("day").agg(F.count("car_license").alias("cars"))
-    loads = own.select("day", "__month").distinct().groupBy("day").agg(F.count(F.lit(1)).cast("int").alias("loads"))
-    write_batches(daily.join(cars, "day").join(loads, "day"), target, "day")
+    timed = readings.where("trigger_time is not null").withColumn("day", utc_date("trigger_time"))
+    with scratch(readings.sparkSession, "days_by_month") as keep:
+        arrivals = keep(timed.select("day", _month("gmt_create").alias("month")).distinct())  # a row per day and month: small
+        for m in month if isinstance(month, Sequence) else [month]:
+            touched = (arrivals.where(F.col("month") <= F.lit(m)).groupBy("day")
+                       .agg(F.count(F.lit(1)).cast("int").alias("loads"), F.max("month").alias("month"))
+                       .where(F.col("month") == F.lit(m)).drop("month"))
+            earliest = touched.agg(_midnight(F.min("day"))).scalar()
+            arrived = timed.where((F.col("gmt_create") < _midnight(F.add_months(F.lit(m), 1))) & (F.col("trigger_time") >= earliest))
+            own = (arrived.join(touched, "day", "left_semi")
+                   .select("day", "id", "car_license", as_double("temperature").alias("temp")).distinct())
+            temps = own.groupBy("day").agg(F.avg("temp").alias("mean_temp"), F.max("temp").alias("max_temp"))
+            cars = (own.groupBy("day", "car_license").agg(F.count(F.lit(1)).alias("readings"))  # needs all of own, so both share its shuffle
+                    .groupBy("day").agg(F.sum("readings").alias("readings"), F.count("car_license").alias("cars")))
+            write_batches(temps.join(cars, "day").join(touched, "day"), target, "day")
 
 
 def daily_temperature_refresh(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Daily readings, cars and temperatures after loading every month of arrival, oldest first."""
     target = target or Target(path=fresh_path(spark, "daily_temperature"))
     readings = read_table(spark, data_dir, "equipment_temperature", ["id", "car_license", "temperature", "trigger_time", "gmt_create"])
-    for (month,) in readings.select(_month("gmt_create").alias("month")).distinct().orderBy("month").collect():  # one row per month
-        refresh_days(readings, month, target)
+    months = readings.select(_month("gmt_create").alias("month")).distinct().orderBy("month").collect()  # one row per month
+    refresh_days(readings, [month for (month,) in months], target)
     return spark.read.schema(DAILY_SCHEMA).parquet(target.path).select(*[part.split()[0] for part in DAILY_SCHEMA.split(", ")])
 
 

@@ -141,6 +141,46 @@ def test_refreshing_a_month_rewrites_its_days_only(spark, small_dir):
     assert any(f"day={month}" in f for f in kept) and not any("day=2024-06-15" in f for f in kept)
 
 
+def _readings(spark):
+    """Made-up readings of two days: copies that come again later, late ones, and missing or odd values."""
+    at = lambda month, day, hour=0: dt.datetime(2024, month, day, hour, tzinfo=UTC)
+    rows = [(1, "A", "40.0", at(3, 5), at(3, 5)), (1, "A", "40.0", at(3, 5), at(3, 5)), (1, "A", "40.0", at(3, 5), at(5, 1)),  # sent again in May
+            (2, "A", " 50.0 ", at(3, 5, 23), at(3, 6)), (3, "B", "N/A", at(3, 5), at(4, 1)), (4, None, "60.0", at(3, 5), at(4, 2)),
+            (4, None, "61.0", at(3, 5), at(4, 2)), (None, "C", None, at(4, 9), at(4, 9)), (5, "C", "", at(4, 9), at(4, 9)),
+            (6, "D", "99.0", None, at(4, 9)), (7, "E", "99.0", at(4, 9), None), (8, "F", "99.0", at(4, 10), None), (9, "G", "1.0", None, at(6, 1))]
+    return spark.createDataFrame(rows, "id long, car_license string, temperature string, trigger_time timestamp, gmt_create timestamp")
+
+
+def _days(spark, target):
+    days = spark.read.schema(refresh_jobs.DAILY_SCHEMA).parquet(target.path)
+    return rows(days.select("day", "readings", "cars", "mean_temp", "max_temp", "loads").collect())
+
+
+def test_months_loaded_together_equal_months_loaded_in_turn(spark):
+    readings, months = _readings(spark), [None, *(dt.date(2024, m, 1) for m in (3, 4, 5, 6))]
+    together, in_turn = [Target(path=fresh_path(spark, "daily")) for _ in range(2)]
+    march, april = dt.date(2024, 3, 5), dt.date(2024, 4, 9)
+    refresh_jobs.refresh_days(readings, months[:2], together)
+    assert _days(spark, together) == [(march, 2, 1, 45.0, 50.0, 1)]
+    refresh_jobs.refresh_days(readings, months, together)
+    for month in months:
+        refresh_jobs.refresh_days(readings, month, in_turn)
+    assert _days(spark, together) == _days(spark, in_turn) == [(march, 5, 2, 52.75, 61.0, 3), (april, 2, 1, None, None, 1)]
+
+
+def test_each_load_reads_the_readings_once(spark):
+    readings, read = _readings(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    months = [dt.date(2024, m, 1) for m in (3, 4, 5)]
+    refresh_jobs.refresh_days(readings.mapInArrow(counted, readings.schema), months, Target(path=fresh_path(spark, "daily")))
+    assert read.value == readings.count() * (1 + len(months))  # once more to list the days of all loads
+
+
 def test_episodes_survive_a_restart_and_many_files(spark):
     start, source = dt.datetime(2024, 3, 1, tzinfo=UTC), fresh_path(spark, "alarms")
     target, state = fresh_path(spark, "episodes"), fresh_path(spark, "episodes_state")
